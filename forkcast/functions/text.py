@@ -43,6 +43,16 @@ def sentences(col: Column) -> Column:
     return F.filter(pieces, lambda s: F.length(strip_space(s)) > 0)
 
 
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body``.
+
+    A computed array referenced inside a lambda would be recomputed for every
+    element; binding it as the lambda variable of a one-element transform
+    computes it once per row.
+    """
+    return F.transform(F.array(value), body)[0]
+
+
 def slug(value: str) -> str:
     """Lower-case, runs of non-alphanumerics to one '_', trimmed of '_'."""
     import re
@@ -52,7 +62,9 @@ def slug(value: str) -> str:
 
 def ngrams(tokens: Column, n: int) -> Column:
     """Array of struct(start, gram) for every n-token window, gram joined by spaces."""
-    return F.transform(
-        F.sequence(F.lit(0), F.size(tokens) - n),
-        lambda i: F.struct(i.alias("start"), F.array_join(F.slice(tokens, i + 1, n), " ").alias("gram")),
-    )
+    def windows(toks: Column) -> Column:
+        starts = F.when(F.size(toks) >= n, F.sequence(F.lit(0), F.size(toks) - n)).otherwise(
+            F.array().cast("array<int>"))
+        return F.transform(starts, lambda i: F.struct(
+            i.alias("start"), F.array_join(F.slice(toks, i + 1, n), " ").alias("gram")))
+    return bind(tokens, windows)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forkcast.functions.text import letter_tokens, ngrams, sentences
+from forkcast.functions.text import bind, letter_tokens, ngrams, sentences
 from forkcast.operators import lexicon as lx
 
 
@@ -28,9 +28,10 @@ def sentence_table(texts: DataFrame) -> DataFrame:
 
 def token_rows(df: DataFrame, key: list[str], tokens: str = "tokens") -> DataFrame:
     """One row per token with its 0-based position and the token before it; empty texts keep a NULL row."""
-    arr = F.col(tokens)
-    indexed = F.transform(arr, lambda t, i: F.struct(i.alias("pos"), t.alias("token"),
-                                                     F.when(i > 0, arr[i - 1]).alias("prev")))
+    def index(arr: Column) -> Column:
+        return F.transform(arr, lambda t, i: F.struct(i.alias("pos"), t.alias("token"),
+                                                      F.when(i > 0, arr[i - 1]).alias("prev")))
+    indexed = bind(F.col(tokens), index)
     return df.select(*key, F.explode_outer(indexed).alias("t")).select(
         *key, F.col("t.pos").alias("pos"), F.col("t.token").alias("token"), F.col("t.prev").alias("prev"))
 

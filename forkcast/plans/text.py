@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forkcast.functions.text import clean_review_text, letter_tokens, null_if_sentinel
+from forkcast.functions.text import bind, clean_review_text, letter_tokens, null_if_sentinel
 from forkcast.operators import annotations as ann
 from forkcast.operators import naive_bayes as nb
 from forkcast.operators import text as tx
@@ -92,10 +92,12 @@ def taxonomy_classification(spark: SparkSession, root: str, k: int = 3) -> DataF
 
 
 def trigrams(text):
-    s = F.regexp_replace(F.lower(text), r"\s+", " ")
-    n = F.length(s)
-    return F.when(n >= 3, F.transform(F.sequence(F.lit(1), n - 2), lambda i: s.substr(i, F.lit(3)))).otherwise(
-        F.array().cast("array<string>"))
+    """Overlapping 3-character sequences of the lower-cased text, white space runs made one space."""
+    def grams(s):
+        n = F.length(s)
+        return F.when(n >= 3, F.transform(F.sequence(F.lit(1), n - 2), lambda i: F.substring(s, i, 3))).otherwise(
+            F.array().cast("array<string>"))
+    return bind(F.regexp_replace(F.lower(text), r"\s+", " "), grams)
 
 
 def language_detection(spark: SparkSession, root: str, holdout_mod: int = 5) -> DataFrame:
