@@ -46,3 +46,14 @@ INGEST_LOG_COUNTS_SQL = _SCOPED_LOG + "SELECT source, scope, count(*) AS n FROM
 # DuckDB statement of the latest logged time per source and scope.
 INGEST_WATERMARKS_SQL = _SCOPED_LOG + (
     "SELECT source, scope, max(logged_time) AS watermark FROM s WHERE logged_time IS NOT NULL GROUP BY ALL")
+
+# DuckDB statement of the run's cutoffs: the scope's watermark, else a 30- or 60-day look-back.
+RESOLVE_CUTOFFS_SQL = _SCOPED_LOG + """,
+w AS (SELECT source, scope, max(logged_time) AS watermark FROM s WHERE logged_time IS NOT NULL GROUP BY ALL),
+sc AS (SELECT DISTINCT source, scope FROM site_replies WHERE kind = 'reviews' UNION SELECT '311', 'global')
+SELECT sc.source, sc.scope,
+       coalesce(w.watermark, TIMESTAMP '2017-12-15 06:00:00'
+                - CASE WHEN sc.source = '311' THEN INTERVAL 60 DAY ELSE INTERVAL 30 DAY END) AS cutoff,
+       w.watermark IS NOT NULL AS from_log
+FROM sc LEFT JOIN w USING (source, scope)
+"""

@@ -118,3 +118,16 @@ def one_per_geoid(gaz: DataFrame) -> DataFrame:
     others = [c for c in gaz.columns if c != "geoid"]
     agg = gaz.groupBy("geoid").agg(F.max(F.struct(*others)).alias("_r"))
     return agg.select("geoid", *[F.col("_r")[c].alias(c) for c in others])
+
+
+# DuckDB statement of the searched ZIPs' centroids from the cleaned incoming gazetteer.
+ZIP_CENTROIDS_SQL = """
+WITH g AS (SELECT DISTINCT regexp_replace(geoid, '^\\s+|\\s+$', '', 'g') AS geoid, aland, awater, aland_sqmi,
+                  awater_sqmi, intptlat, intptlong, vintage
+           FROM zip_areas WHERE vintage = 2017 AND intptlat IS NOT NULL AND intptlong IS NOT NULL),
+g1 AS (SELECT * FROM g WHERE geoid <> '' AND lower(geoid) <> 'geoid'),
+g2 AS (SELECT geoid, arg_max(intptlat, (aland, awater, aland_sqmi, awater_sqmi, intptlat, intptlong)) AS lat,
+              arg_max(intptlong, (aland, awater, aland_sqmi, awater_sqmi, intptlat, intptlong)) AS long
+       FROM g1 GROUP BY geoid)
+SELECT geoid, lat, long FROM g2 WHERE geoid IN (SELECT request_key FROM site_replies WHERE kind = 'search')
+"""

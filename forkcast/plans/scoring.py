@@ -229,3 +229,48 @@ FROM r JOIN s ON r.source = s.source AND r.restaurant_id = s.restaurant_id
 LEFT JOIN c1 ON r.source = c1.source AND r.review_id = c1.review_id
 GROUP BY ALL
 """
+
+# DuckDB statement of the pairwise Pearson correlations of the numeric training columns.
+FEATURE_CORRELATIONS_SQL = """
+WITH p AS (SELECT * FROM (VALUES ('comment_count', 'confidence'), ('comment_count', 'likes'),
+                                 ('comment_count', 'user_level_num'), ('confidence', 'likes'),
+                                 ('confidence', 'user_level_num'), ('likes', 'user_level_num')) t(col_a, col_b)),
+v AS (SELECT 'comment_count' AS c, review_id, CAST(comment_count AS DOUBLE) AS x FROM training_reviews
+      UNION ALL SELECT 'confidence', review_id, confidence FROM training_reviews
+      UNION ALL SELECT 'likes', review_id, CAST(likes AS DOUBLE) FROM training_reviews
+      UNION ALL SELECT 'user_level_num', review_id, CAST(user_level_num AS DOUBLE) FROM training_reviews),
+j AS (SELECT p.col_a, p.col_b, a.x AS xa, b.x AS xb FROM p
+      JOIN v a ON a.c = p.col_a JOIN v b ON b.c = p.col_b AND b.review_id = a.review_id
+      WHERE a.x IS NOT NULL AND b.x IS NOT NULL)
+SELECT col_a, col_b, count(*) AS n,
+       CASE WHEN count(*) >= 2 AND var_pop(xa) > 0 AND var_pop(xb) > 0
+            THEN covar_pop(xa, xb) / sqrt(var_pop(xa) * var_pop(xb)) END AS corr
+FROM j GROUP BY ALL
+"""
+
+_CLASSIFY_CTE = """
+c AS (SELECT source, request_key AS review_id,
+             CASE WHEN json_keys(body) && ['error', 'code'] OR (list_contains(json_keys(body), 'status')
+                       AND coalesce(body->>'$.status', '') <> 'OK') THEN NULL
+                  ELSE body->>'$.classes[0].class_name' END AS class_name,
+             CASE WHEN json_keys(body) && ['error', 'code'] OR (list_contains(json_keys(body), 'status')
+                       AND coalesce(body->>'$.status', '') <> 'OK') THEN NULL
+                  ELSE try_cast(body->>'$.classes[0].confidence' AS DOUBLE) END AS confidence,
+             retrieved_time
+      FROM (SELECT DISTINCT * FROM nlu_replies) WHERE kind = 'classify' AND json_valid(body)),
+c1 AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source, review_id
+                                                   ORDER BY class_name IS NOT NULL DESC, retrieved_time DESC) rn
+                      FROM c) WHERE rn = 1)
+"""
+
+# DuckDB statement of each restaurant's split of classified reviews over the classes.
+RESTAURANT_CLASS_MIX_SQL = """
+WITH r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source, review_id ORDER BY retrieved_time DESC) rn
+                          FROM stored_reviews) WHERE rn = 1),
+""" + _CLASSIFY_CTE + """,
+k AS (SELECT r.source, r.restaurant_id, c1.class_name, c1.confidence FROM r
+      JOIN c1 ON r.source = c1.source AND r.review_id = c1.review_id WHERE c1.class_name IS NOT NULL)
+SELECT source, restaurant_id, class_name, count(*) AS reviews,
+       count(*) / sum(count(*)) OVER (PARTITION BY source, restaurant_id) AS share, avg(confidence) AS avg_confidence
+FROM k GROUP BY source, restaurant_id, class_name
+"""

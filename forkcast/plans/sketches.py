@@ -45,3 +45,10 @@ def heavy_hitter_restaurants(spark: SparkSession, root: str, phi: float = 0.01)
     total = counts.agg(F.sum("est_count")).collect()[0][0] or 0
     out = counts.filter(F.col("est_count") >= F.lit(phi * total))
     return out.select("source", "restaurant_id", F.col("est_count").cast("bigint"))
+
+
+# DuckDB statement of the restaurants holding at least 1% of all stored review rows, with exact counts.
+HEAVY_HITTER_RESTAURANTS_SQL = """
+SELECT source, restaurant_id, count(*) AS est_count FROM stored_reviews GROUP BY ALL
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM stored_reviews)
+"""

@@ -161,3 +161,12 @@ def annotate_corpus(spark: SparkSession, root: str) -> DataFrame:
         counts.append((name, publish(spark, df, name).count()))
     texts.unpersist()
     return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
+# DuckDB statement of the corpus line split: first '|', literal backslash-n to a space, first line per id.
+PARSE_CORPUS_LINES_SQL = """
+WITH p AS (SELECT line_no, regexp_replace(substr(line, 1, strpos(line, '|') - 1), '^\\s+|\\s+$', '', 'g') AS text_id,
+                  regexp_replace(replace(substr(line, strpos(line, '|') + 1), '\\n', ' '), '^\\s+|\\s+$', '', 'g') AS text
+           FROM corpus_lines WHERE strpos(line, '|') > 0)
+SELECT text_id, arg_min(text, line_no) AS text FROM p WHERE text_id <> '' AND text <> '' GROUP BY text_id
+"""
