@@ -39,8 +39,16 @@ def latest_copy(df: DataFrame, key: list[str], order_col: str) -> DataFrame:
     return agg.select(*key, *[F.col("_row")[c].alias(c) for c in others]).select(*df.columns)
 
 
-def dedup_reviews(df: DataFrame) -> DataFrame:
-    """One row per (source, review_id): the most recently retrieved copy."""
+def dedup_reviews(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (source, review_id): the most recently retrieved copy.
+
+    ``columns`` projects before the dedup, so the scan reads and the shuffle
+    carries only what the caller uses; copies of a review are identical, so
+    projecting first gives the same rows.
+    """
+    if columns is not None:
+        keep = list(dict.fromkeys(REVIEW_KEY + ["retrieved_time"] + list(columns)))
+        df = df.select(*keep)
     return latest_copy(df, REVIEW_KEY, "retrieved_time")
 
 

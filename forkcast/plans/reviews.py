@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forkcast.operators.restaurants import latest_snapshots
 from forkcast.operators.reviews import clean_reviews, dedup_reviews, restaurant_review_summary as summary
@@ -23,13 +22,13 @@ def stored_reviews(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "stored_reviews")
 
 
-def unique_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Stored reviews, one row per (source, review_id), all stored columns."""
-    return dedup_reviews(stored_reviews(spark, root))
+def unique_reviews(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Stored reviews, one row per (source, review_id); all stored columns unless ``columns`` names some."""
+    return dedup_reviews(stored_reviews(spark, root), columns)
 
 
-def current_restaurants(spark: SparkSession, root: str) -> DataFrame:
-    return latest_snapshots(read_table(spark, root, "restaurant_rows"))
+def current_restaurants(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    return latest_snapshots(read_table(spark, root, "restaurant_rows"), columns or LATEST_COLUMNS)
 
 
 def clean_stored_reviews(spark: SparkSession, root: str) -> DataFrame:
@@ -39,7 +38,7 @@ def clean_stored_reviews(spark: SparkSession, root: str) -> DataFrame:
 
 def dedup_stored_reviews(spark: SparkSession, root: str) -> DataFrame:
     """One row per stored review: the most recently retrieved copy."""
-    return unique_reviews(spark, root).select(*DEDUP_COLUMNS)
+    return unique_reviews(spark, root, DEDUP_COLUMNS).select(*DEDUP_COLUMNS)
 
 
 def latest_restaurants(spark: SparkSession, root: str) -> DataFrame:
@@ -50,12 +49,13 @@ def latest_restaurants(spark: SparkSession, root: str) -> DataFrame:
 def review_timeline(spark: SparkSession, root: str, start: str = "2017-01-01", end: str = "2018-01-01",
                     slice_: str = "1 day") -> DataFrame:
     """Daily review counts and mean rating per source over a date range."""
-    return timeline(unique_reviews(spark, root), start, end, slice_)
+    return timeline(unique_reviews(spark, root, ["time_stamp", "rating"]), start, end, slice_)
 
 
 def restaurant_review_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per restaurant: review count, mean rating, first and last review, and the listed rating."""
-    return summary(unique_reviews(spark, root), current_restaurants(spark, root)).select(
+    reviews = unique_reviews(spark, root, ["restaurant_id", "rating", "time_stamp"])
+    return summary(reviews, current_restaurants(spark, root, ["aggregate_rating"])).select(
         "source", "restaurant_id", "reviews", "avg_rating", "first_review", "last_review", "listed_rating")
 
 

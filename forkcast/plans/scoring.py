@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forkcast.operators import features as feat
@@ -13,7 +13,7 @@ from forkcast.operators.classes import attach_top_class, top_classes
 from forkcast.operators.restaurants import latest_snapshots
 from forkcast.operators.reviews import dedup_reviews
 from forkcast.session import input_tag, new_attempt, storage_root
-from forkcast.sources.catalog import publish, register
+from forkcast.sources.catalog import publish
 from forkcast.sources.ledger import Ledger
 from forkcast.sources.tables import read_table
 
@@ -160,11 +160,11 @@ def review_mart(spark: SparkSession, root: str, run_id: str = SCORED_RUN) -> Dat
 def zip_class_counts(spark: SparkSession, root: str, start: str = "2017-11-17 06:00:00",
                      end: str = "2017-12-01 06:00:00") -> DataFrame:
     """Per ZIP and class over (start, end]: distinct reviews and mean classifier confidence."""
-    reviews = dedup_reviews(read_table(spark, root, "stored_reviews")).filter(
+    reviews = dedup_reviews(read_table(spark, root, "stored_reviews"), ["restaurant_id", "time_stamp"]).filter(
         (F.col("time_stamp") > F.lit(start).cast("timestamp")) & (F.col("time_stamp") <= F.lit(end).cast("timestamp")))
     classed = attach_top_class(reviews.select("source", "review_id", "restaurant_id"),
                                read_table(spark, root, "nlu_replies"))
-    zips = latest_snapshots(read_table(spark, root, "restaurant_rows")).select(
+    zips = latest_snapshots(read_table(spark, root, "restaurant_rows"), ["res_zipcode"]).select(
         "source", "restaurant_id", F.col("res_zipcode").alias("zipcode"))
     joined = classed.join(zips, ["source", "restaurant_id"])
     return joined.groupBy("zipcode", "class_name").agg(
@@ -173,12 +173,12 @@ def zip_class_counts(spark: SparkSession, root: str, start: str = "2017-11-17 06
 
 def restaurant_class_mix(spark: SparkSession, root: str) -> DataFrame:
     """How each restaurant's classified reviews split over the review classes."""
-    reviews = dedup_reviews(read_table(spark, root, "stored_reviews")).select("source", "review_id", "restaurant_id")
+    reviews = dedup_reviews(read_table(spark, root, "stored_reviews"), ["restaurant_id"]).select(
+        "source", "review_id", "restaurant_id")
     classed = reviews.join(top_classes(read_table(spark, root, "nlu_replies")).filter(
         F.col("class_name").isNotNull()), ["source", "review_id"])
     per = classed.groupBy("source", "restaurant_id", "class_name").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("confidence").alias("avg_confidence"))
-    from pyspark.sql import Window
     w = Window.partitionBy("source", "restaurant_id")
     return per.select("source", "restaurant_id", "class_name", "reviews",
                       (F.col("reviews") / F.sum("reviews").over(w)).alias("share"), "avg_confidence")
@@ -197,7 +197,8 @@ def classify_review_texts(spark: SparkSession, root: str) -> DataFrame:
     """Every stored review's text classified into the review classes, with a confidence."""
     table = text_class_model(spark, root, save=False).withColumnRenamed("class_name", "class")
     model = nb.Model(table)
-    reviews = dedup_reviews(read_table(spark, root, "stored_reviews")).select("source", "review_id", "review_text")
+    reviews = dedup_reviews(read_table(spark, root, "stored_reviews"), ["review_text"]).select(
+        "source", "review_id", "review_text")
     ranked = nb.classify(reviews, ["source", "review_id"], model, text="review_text")
     return ranked.select("source", "review_id", F.col("ranked")[0]["class"].alias("class_name"),
                          F.col("ranked")[0]["prob"].alias("confidence"),

@@ -19,7 +19,7 @@ def approx_reviewers_per_zip(spark: SparkSession, root: str, rsd: float = 0.01)
     reviews = read_table(spark, root, "stored_reviews").select("source", "restaurant_id", reviewer.alias("reviewer"))
     reviews = reviews.filter(F.col("reviewer").isNotNull() & (F.col("reviewer") != "")
                              & ~F.col("reviewer").isin(*MISSING_SENTINELS))
-    zips = latest_snapshots(read_table(spark, root, "restaurant_rows")).select(
+    zips = latest_snapshots(read_table(spark, root, "restaurant_rows"), ["res_zipcode"]).select(
         "source", "restaurant_id", F.col("res_zipcode").alias("zipcode"))
     return reviews.join(zips, ["source", "restaurant_id"]).groupBy("zipcode").agg(
         F.approx_count_distinct("reviewer", rsd).alias("reviewers"))
@@ -27,7 +27,7 @@ def approx_reviewers_per_zip(spark: SparkSession, root: str, rsd: float = 0.01)
 
 def approx_rating_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
     """Approximate rating quartiles per source; rank error at most 1/``accuracy`` of the count."""
-    reviews = dedup_reviews(read_table(spark, root, "stored_reviews")).filter(F.col("rating").isNotNull())
+    reviews = dedup_reviews(read_table(spark, root, "stored_reviews"), ["rating"]).filter(F.col("rating").isNotNull())
     qs = reviews.groupBy("source").agg(F.percentile_approx("rating", QUARTILES, accuracy).alias("v"))
     cells = F.arrays_zip(F.array(*[F.lit(q) for q in QUARTILES]).alias("q"), F.col("v").alias("value"))
     return qs.select("source", F.explode(cells).alias("c")).select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forkcast.functions.text import bind, clean_review_text, letter_tokens, null_if_sentinel
@@ -36,7 +36,7 @@ def document_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 def restaurant_sentiment(spark: SparkSession, root: str) -> DataFrame:
     """Per restaurant: the mean lexicon sentiment of its reviews and how many are positive, negative, neutral."""
-    reviews = dedup_reviews(read_table(spark, root, "stored_reviews")).select(
+    reviews = dedup_reviews(read_table(spark, root, "stored_reviews"), ["restaurant_id", "review_text"]).select(
         "source", "review_id", "restaurant_id",
         null_if_sentinel(clean_review_text(F.col("review_text"))).alias("text")).filter(F.col("text").isNotNull())
     toks = reviews.select("source", "review_id", "restaurant_id", letter_tokens(F.col("text")).alias("tokens"))

@@ -1,5 +1,4 @@
 import numpy as np
-from pyspark.sql import functions as F
 
 from forkcast.operators import features as feat
 from forkcast.plans import scoring
