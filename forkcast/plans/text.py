@@ -170,3 +170,41 @@ WITH p AS (SELECT line_no, regexp_replace(substr(line, 1, strpos(line, '|') - 1)
            FROM corpus_lines WHERE strpos(line, '|') > 0)
 SELECT text_id, arg_min(text, line_no) AS text FROM p WHERE text_id <> '' AND text <> '' GROUP BY text_id
 """
+
+_TEXT_TOKENS = """
+WITH t AS (""" + PARSE_CORPUS_LINES_SQL + """),
+tk AS (SELECT text_id, unnest(regexp_extract_all(lower(text), '\\p{L}+')) AS token,
+              unnest(range(1, len(regexp_extract_all(lower(text), '\\p{L}+')) + 1)) AS pos FROM t),
+lx AS (SELECT regexp_replace(lower(term), '^\\s+|\\s+$', '', 'g') AS term, kind, label, weight FROM lexicon)
+"""
+
+# DuckDB statement of the lexicon sentiment per corpus text.
+DOCUMENT_SENTIMENT_SQL = _TEXT_TOKENS + """,
+w AS (SELECT term, avg(weight) AS weight FROM lx WHERE kind = 'sentiment' AND term NOT LIKE '% %' GROUP BY term),
+n AS (SELECT DISTINCT term FROM lx WHERE kind = 'negator' AND term NOT LIKE '% %'),
+p AS (SELECT text_id, token, lag(token) OVER (PARTITION BY text_id ORDER BY pos) AS prev FROM tk),
+s AS (SELECT p.text_id, count(w.weight) AS matches,
+             avg(CASE WHEN n.term IS NOT NULL THEN -w.weight ELSE w.weight END) AS score
+      FROM p LEFT JOIN w ON p.token = w.term LEFT JOIN n ON p.prev = n.term GROUP BY p.text_id)
+SELECT t.text_id, coalesce(s.matches, 0) AS matches, coalesce(s.score, 0.0) AS score,
+       CASE WHEN coalesce(s.score, 0.0) > 0 THEN 'positive' WHEN coalesce(s.score, 0.0) < 0 THEN 'negative'
+            ELSE 'neutral' END AS sentiment
+FROM t LEFT JOIN s USING (text_id)
+"""
+
+# DuckDB statement of each lexicon tone's share of its category's hits per corpus text.
+TONE_SCORING_SQL = _TEXT_TOKENS + """,
+v AS (SELECT DISTINCT split_part(label, '/', 1) AS tone_category, split_part(label, '/', 2) AS tone_id
+      FROM lexicon WHERE kind = 'tone'),
+tt AS (SELECT DISTINCT term, split_part(label, '/', 1) AS tone_category, split_part(label, '/', 2) AS tone_id
+       FROM lx WHERE kind = 'tone' AND term NOT LIKE '% %' AND term <> ''),
+h AS (SELECT tk.text_id, tt.tone_category, tt.tone_id, count(*) AS hits FROM tk JOIN tt ON tk.token = tt.term
+      GROUP BY ALL),
+g AS (SELECT t.text_id, v.tone_category, v.tone_id, coalesce(h.hits, 0) AS hits
+      FROM t CROSS JOIN v LEFT JOIN h ON h.text_id = t.text_id AND h.tone_category = v.tone_category
+                                       AND h.tone_id = v.tone_id)
+SELECT text_id, tone_category, tone_id, hits,
+       CASE WHEN sum(hits) OVER (PARTITION BY text_id, tone_category) > 0
+            THEN hits / sum(hits) OVER (PARTITION BY text_id, tone_category) ELSE 0.0 END AS score
+FROM g
+"""
