@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,18 +16,24 @@ def bm25_top_k(docs: DataFrame, queries: DataFrame, k: int = 10, k1: float = 1.2
                doc_key: str = "doc_id", query_key: str = "item_id") -> DataFrame:
     """Best k documents per query by BM25 summed over the query's distinct tokens; ties to the smaller id.
 
-    Only postings of tokens some query uses are built and counted, and the
-    collection statistics (document count and mean length) are two scalars.
+    Documents are tokenized once: each becomes its postings for tokens some
+    query uses plus one length row, kept for the collection statistics (two
+    scalars), the document frequencies and the scoring.
     """
-    toks = docs.select(doc_key, letter_tokens(F.col("text")).alias("tokens"))
-    stats = toks.agg(F.count(F.lit(1)).alias("n"), F.avg(F.size("tokens")).alias("avgdl")).collect()[0]
-    n_docs, avgdl = int(stats.n), float(stats.avgdl or 0.0)
     qterms = queries.select(query_key, F.explode(F.array_distinct(letter_tokens(F.col("text")))).alias("token"))
-    vocab = qterms.select("token").distinct()
+    vocab = qterms.select("token").distinct().withColumn("used", F.lit(True))
     small = vocab.count() <= BROADCAST_QUERY_TOKENS
     vocab_side = F.broadcast(vocab) if small else vocab
-    postings = toks.select(doc_key, F.size("tokens").alias("dl"), F.explode("tokens").alias("token")) \
-        .join(vocab_side, "token", "left_semi").groupBy(doc_key, "dl", "token").agg(F.count(F.lit(1)).alias("tf"))
+    toks = docs.select(doc_key, letter_tokens(F.col("text")).alias("tokens"))
+    exploded = toks.select(doc_key, F.size("tokens").alias("dl"), F.explode_outer("tokens").alias("token"))
+    kept = exploded.join(vocab_side, "token", "left").select(
+        doc_key, "dl", F.when(F.col("used"), F.col("token")).alias("token"))
+    index = kept.groupBy(doc_key, "dl", "token").agg(F.count(F.lit(1)).alias("tf")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    lengths = index.groupBy(doc_key).agg(F.max("dl").alias("dl"))
+    stats = lengths.agg(F.count(F.lit(1)).alias("n"), F.avg("dl").alias("avgdl")).collect()[0]
+    n_docs, avgdl = int(stats.n), float(stats.avgdl or 0.0)
+    postings = index.filter(F.col("token").isNotNull())
     dfreq = postings.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
     idf = F.log(F.lit(1.0) + (F.lit(float(n_docs)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
     weights = dfreq.select("token", idf.alias("idf"))
