@@ -131,3 +131,52 @@ g2 AS (SELECT geoid, arg_max(intptlat, (aland, awater, aland_sqmi, awater_sqmi,
        FROM g1 GROUP BY geoid)
 SELECT geoid, lat, long FROM g2 WHERE geoid IN (SELECT request_key FROM site_replies WHERE kind = 'search')
 """
+
+
+def _flatten_sql(kind: str, field: str, columns: str) -> str:
+    """DuckDB statement flattening one list of usable annotation replies, one row per element."""
+    return f"""
+WITH d AS (SELECT DISTINCT kind, source, request_key, body
+           FROM (SELECT * FROM nlu_replies QUALIFY row_number() OVER (PARTITION BY reply_id) = 1)
+           WHERE kind = '{kind}' AND source = 'corpus' AND json_valid(body) AND json_type(body) = 'OBJECT'),
+ok AS (SELECT * FROM d WHERE coalesce(json_extract_string(body, '$.status'), '') = 'OK'
+       AND NOT list_contains(json_keys(body), 'error')),
+e AS (SELECT request_key AS text_id, body,
+             unnest(range(CAST(coalesce(json_array_length(body, '$.{field}'), 0) AS BIGINT))) AS i FROM ok)
+SELECT text_id, CAST(i + 1 AS INTEGER) AS pos, {columns}
+FROM e
+"""
+
+
+def _leaf(field: str, path: str) -> str:
+    return f"json_extract_string(body, '$.{field}[' || i || '].{path}')"
+
+
+# DuckDB statements of the four list flatteners of annotation replies.
+FLATTEN_ENTITY_REPLIES_SQL = _flatten_sql("entities", "entities", ", ".join([
+    f"{_leaf('entities', 'text')} AS text", f"{_leaf('entities', 'type')} AS type",
+    f"try_cast({_leaf('entities', 'relevance')} AS DOUBLE) AS relevance",
+    f"{_leaf('entities', 'sentiment.type')} AS sentiment"]))
+FLATTEN_KEYWORD_REPLIES_SQL = _flatten_sql("keywords", "keywords", ", ".join([
+    f"{_leaf('keywords', 'text')} AS text", f"try_cast({_leaf('keywords', 'relevance')} AS DOUBLE) AS relevance",
+    f"{_leaf('keywords', 'sentiment.type')} AS sentiment",
+    f"coalesce(try_cast({_leaf('keywords', 'sentiment.score')} AS DOUBLE), 0.0) AS score"]))
+FLATTEN_CONCEPT_REPLIES_SQL = _flatten_sql("concepts", "concepts", ", ".join([
+    f"{_leaf('concepts', 'text')} AS text", f"try_cast({_leaf('concepts', 'relevance')} AS DOUBLE) AS relevance"]))
+FLATTEN_TAXONOMY_REPLIES_SQL = _flatten_sql("taxonomy", "taxonomy", ", ".join([
+    f"{_leaf('taxonomy', 'label')} AS label", f"try_cast({_leaf('taxonomy', 'score')} AS DOUBLE) AS score"]))
+
+
+def _last_location(part: str) -> str:
+    ents = (f"json_transform(json_extract(body, '$.relations[' || i || '].location.entities'), "
+            f"'[{{\"type\": \"VARCHAR\", \"text\": \"VARCHAR\"}}]')")
+    return f"list_filter({ents}, lambda x: contains(x.type, '{part}'))[-1].text"
+
+
+# DuckDB statement of the relations flattener, with the last city and state entity of each location.
+FLATTEN_RELATION_REPLIES_SQL = _flatten_sql("relations", "relations", ", ".join([
+    f"{_leaf('relations', 'sentence')} AS sentence", f"{_leaf('relations', 'subject.text')} AS subject",
+    f"{_leaf('relations', 'action.text')} AS action", f"{_leaf('relations', 'object.text')} AS object",
+    f"{_leaf('relations', 'location.sentiment.type')} AS sentiment",
+    f"coalesce(try_cast({_leaf('relations', 'location.sentiment.score')} AS DOUBLE), 0.0) AS score",
+    f"{_last_location('City')} AS city", f"{_last_location('StateOrCounty')} AS state"]))
