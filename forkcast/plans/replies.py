@@ -180,3 +180,82 @@ FLATTEN_RELATION_REPLIES_SQL = _flatten_sql("relations", "relations", ", ".join(
     f"{_leaf('relations', 'location.sentiment.type')} AS sentiment",
     f"coalesce(try_cast({_leaf('relations', 'location.sentiment.score')} AS DOUBLE), 0.0) AS score",
     f"{_last_location('City')} AS city", f"{_last_location('StateOrCounty')} AS state"]))
+
+
+# DuckDB statement of each reply's usability and first failure reason, over both reply tables.
+SPLIT_FAILED_REPLIES_SQL = """
+WITH a AS (SELECT 'site_replies' AS origin, reply_id, kind, request_key, http_status, body FROM site_replies
+           UNION ALL
+           SELECT 'nlu_replies', reply_id, kind, request_key, NULL, body FROM nlu_replies),
+d AS (SELECT * FROM a QUALIFY row_number() OVER (PARTITION BY origin, reply_id) = 1),
+k AS (SELECT *, CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN json_keys(body) END AS keys FROM d),
+r AS (SELECT origin, reply_id, kind, request_key,
+             CASE WHEN keys IS NULL THEN 'unparsable'
+                  WHEN origin = 'site_replies' AND (http_status IS NULL OR http_status <> 200) THEN 'http'
+                  WHEN list_contains(keys, 'status') AND coalesce(json_extract_string(body, '$.status'), '') <> 'OK'
+                       THEN 'status'
+                  WHEN list_contains(keys, 'error') THEN 'error'
+                  WHEN list_contains(keys, 'code') THEN 'code' END AS reason
+      FROM k)
+SELECT origin, reply_id, kind, request_key, reason IS NULL AS ok, reason FROM r
+"""
+
+
+def _review_leaf(list_path: str, path: str) -> str:
+    return f"json_extract_string(body, '$.{list_path}[' || i || '].{path}')"
+
+
+def _clean_sql(expr: str) -> str:
+    return f"regexp_replace(regexp_replace({expr}, '[\\r\\n]', '', 'g'), '^\\s+|\\s+$', '', 'g')"
+
+
+def _long_sql(expr: str) -> str:
+    return f"coalesce(try_cast({expr} AS BIGINT), CAST(trunc(try_cast({expr} AS DOUBLE)) AS BIGINT))"
+
+
+_Z = "user_reviews"
+_YT = ("timezone('America/Los_Angeles', try_strptime(regexp_replace("
+       + _review_leaf("reviews", "time_created") + ", '^\\s+|\\s+$', '', 'g'), '%Y-%m-%d %H:%M:%S'))")
+
+# DuckDB statement of the review flattener of both sites, with content ids for yelp reviews.
+FLATTEN_REVIEW_REPLIES_SQL = f"""
+WITH d AS (SELECT * FROM site_replies QUALIFY row_number() OVER (PARTITION BY reply_id) = 1),
+u AS (SELECT * FROM d WHERE kind = 'reviews' AND http_status = 200 AND json_valid(body)
+      AND json_type(body) = 'OBJECT' AND NOT list_has_any(json_keys(body), ['error', 'code', 'message'])),
+z AS (SELECT request_key, retrieved_time, body,
+             unnest(range(CAST(coalesce(json_array_length(body, '$.{_Z}'), 0) AS BIGINT))) AS i
+      FROM u WHERE source = 'zomato'),
+zr AS (SELECT 'zomato' AS source, {_review_leaf(_Z, 'review.id')} AS review_id, request_key AS restaurant_id,
+              try_cast({_review_leaf(_Z, 'review.rating')} AS DOUBLE) AS rating,
+              {_clean_sql(_review_leaf(_Z, 'review.review_text'))} AS review_text,
+              to_timestamp(try_cast({_review_leaf(_Z, 'review.timestamp')} AS BIGINT)) AS time_stamp,
+              {_long_sql(_review_leaf(_Z, 'review.likes'))} AS likes,
+              {_long_sql(_review_leaf(_Z, 'review.comments_count'))} AS comment_count,
+              {_review_leaf(_Z, 'review.user.name')} AS user_name,
+              {_review_leaf(_Z, 'review.user.foodie_level')} AS user_foodie_level,
+              {_long_sql(_review_leaf(_Z, 'review.user.foodie_level_num'))} AS user_level_num,
+              {_review_leaf(_Z, 'review.user.profile_image')} AS profile_image, retrieved_time
+       FROM z),
+y AS (SELECT request_key, retrieved_time, body,
+             unnest(range(CAST(coalesce(json_array_length(body, '$.reviews'), 0) AS BIGINT))) AS i
+      FROM u WHERE source = 'yelp'),
+y1 AS (SELECT request_key, retrieved_time, body, i, {_YT} AS utc,
+              {_clean_sql(_review_leaf('reviews', 'text'))} AS text FROM y),
+y2 AS (SELECT *, strftime(utc, '%Y-%m-%d %H:%M:%S') AS utc_text FROM y1),
+yr AS (SELECT 'yelp' AS source,
+              sha256(coalesce(request_key, '') || '|' || coalesce({_review_leaf('reviews', 'user.name')}, '') || '|'
+                     || coalesce(utc_text, '') || '|' || coalesce(text, '')) || '_' || coalesce(utc_text, '') AS review_id,
+              request_key AS restaurant_id, try_cast({_review_leaf('reviews', 'rating')} AS DOUBLE) AS rating,
+              text AS review_text, utc AS time_stamp, CAST(NULL AS BIGINT) AS likes,
+              CAST(NULL AS BIGINT) AS comment_count, {_review_leaf('reviews', 'user.name')} AS user_name,
+              CAST(NULL AS VARCHAR) AS user_foodie_level, CAST(NULL AS BIGINT) AS user_level_num,
+              {_review_leaf('reviews', 'user.image_url')} AS profile_image, retrieved_time
+       FROM y2),
+a AS (SELECT * FROM zr UNION ALL SELECT * FROM yr)
+SELECT * FROM a WHERE review_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY source, review_id ORDER BY retrieved_time, restaurant_id DESC,
+                           rating DESC NULLS LAST, review_text DESC NULLS LAST, time_stamp DESC NULLS LAST,
+                           likes DESC NULLS LAST, comment_count DESC NULLS LAST, user_name DESC NULLS LAST,
+                           user_foodie_level DESC NULLS LAST, user_level_num DESC NULLS LAST,
+                           profile_image DESC NULLS LAST) = 1
+"""
