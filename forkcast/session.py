@@ -14,6 +14,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+from forkcast import __version__
+
 STORAGE_CONF = "spark.forkcast.storage"
 
 
@@ -61,8 +63,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def input_tag(*parts: str) -> str:
-    """A short stable tag for a set of inputs, used to key job folders by what they read."""
-    return hashlib.sha1("\x1f".join(parts).encode("utf-8")).hexdigest()[:12]
+    """A short stable tag for a set of inputs, used to key job folders by what they read.
+
+    The library version is part of the tag, so state written by one version
+    (committed runs, saved models, stream checkpoints) is never resumed by another.
+    """
+    return hashlib.sha1("\x1f".join((__version__,) + parts).encode("utf-8")).hexdigest()[:12]
 
 
 def new_attempt() -> str:
