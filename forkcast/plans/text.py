@@ -208,3 +208,51 @@ SELECT text_id, tone_category, tone_id, hits,
             THEN hits / sum(hits) OVER (PARTITION BY text_id, tone_category) ELSE 0.0 END AS score
 FROM g
 """
+
+_SENTENCES = """,
+sp AS (SELECT text_id, list_filter(string_split(regexp_replace(text, '([.!?])\\s+', '\\1' || chr(1), 'g'), chr(1)),
+                                   lambda s: length(regexp_replace(s, '^\\s+|\\s+$', '', 'g')) > 0) AS parts FROM t),
+se AS (SELECT text_id, unnest(range(CAST(len(parts) AS BIGINT))) AS sentence_pos, parts FROM sp),
+ss AS (SELECT text_id, CAST(sentence_pos AS INTEGER) AS sentence_pos, parts[sentence_pos + 1] AS sentence,
+              regexp_extract_all(lower(parts[sentence_pos + 1]), '\\p{L}+') AS tokens FROM se),
+st AS (SELECT text_id, sentence_pos, unnest(tokens) AS token, unnest(range(CAST(len(tokens) AS BIGINT))) AS pos
+       FROM ss)
+"""
+
+# DuckDB statement of the tone shares per sentence, for sentences with at least one tone hit.
+SENTENCE_TONE_SCORING_SQL = _TEXT_TOKENS + _SENTENCES + """,
+v AS (SELECT DISTINCT split_part(label, '/', 1) AS tone_category, split_part(label, '/', 2) AS tone_id
+      FROM lexicon WHERE kind = 'tone'),
+tt AS (SELECT DISTINCT term, split_part(label, '/', 1) AS tone_category, split_part(label, '/', 2) AS tone_id
+       FROM lx WHERE kind = 'tone' AND term NOT LIKE '% %' AND term <> ''),
+h AS (SELECT st.text_id, st.sentence_pos, tt.tone_category, tt.tone_id, count(*) AS hits
+      FROM st JOIN tt ON st.token = tt.term GROUP BY ALL),
+g AS (SELECT ss.text_id, ss.sentence_pos, ss.sentence, v.tone_category, v.tone_id, coalesce(h.hits, 0) AS hits
+      FROM ss CROSS JOIN v LEFT JOIN h ON h.text_id = ss.text_id AND h.sentence_pos = ss.sentence_pos
+                                        AND h.tone_category = v.tone_category AND h.tone_id = v.tone_id),
+k AS (SELECT *, sum(hits) OVER (PARTITION BY text_id, sentence_pos) AS total,
+             sum(hits) OVER (PARTITION BY text_id, sentence_pos, tone_category) AS cat_total FROM g)
+SELECT text_id, sentence_pos, sentence, tone_category, tone_id, hits,
+       CASE WHEN cat_total > 0 THEN hits / cat_total ELSE 0.0 END AS score
+FROM k WHERE total > 0
+"""
+
+# DuckDB statement of the mean sentence sentiment towards each dictionary phrase a text mentions.
+TARGETED_SENTIMENT_SQL = _TEXT_TOKENS + _SENTENCES + """,
+w AS (SELECT term, avg(weight) AS weight FROM lx WHERE kind = 'sentiment' AND term NOT LIKE '% %' GROUP BY term),
+n AS (SELECT DISTINCT term FROM lx WHERE kind = 'negator' AND term NOT LIKE '% %'),
+p AS (SELECT text_id, sentence_pos, token, lag(token) OVER (PARTITION BY text_id, sentence_pos ORDER BY pos) AS prev
+      FROM st),
+sc AS (SELECT p.text_id, p.sentence_pos,
+              avg(CASE WHEN n.term IS NOT NULL THEN -w.weight ELSE w.weight END) AS score
+       FROM p LEFT JOIN w ON p.token = w.term LEFT JOIN n ON p.prev = n.term GROUP BY ALL),
+tg AS (SELECT DISTINCT term AS target, array_to_string(regexp_extract_all(term, '\\p{L}+'), ' ') AS seq
+       FROM lx WHERE kind = 'entity' AND term <> ''),
+m AS (SELECT ss.text_id, ss.sentence_pos, tg.target FROM ss CROSS JOIN tg
+      WHERE tg.seq <> '' AND (' ' || array_to_string(ss.tokens, ' ') || ' ') LIKE ('% ' || tg.seq || ' %')),
+r AS (SELECT m.text_id, m.target, count(*) AS mentions, avg(coalesce(sc.score, 0.0)) AS score
+      FROM m LEFT JOIN sc ON sc.text_id = m.text_id AND sc.sentence_pos = m.sentence_pos GROUP BY ALL)
+SELECT text_id, target, mentions, score,
+       CASE WHEN score > 0 THEN 'positive' WHEN score < 0 THEN 'negative' ELSE 'neutral' END AS sentiment
+FROM r
+"""
