@@ -256,3 +256,34 @@ SELECT text_id, target, mentions, score,
        CASE WHEN score > 0 THEN 'positive' WHEN score < 0 THEN 'negative' ELSE 'neutral' END AS sentiment
 FROM r
 """
+
+# DuckDB statement of the top 50 TF-IDF keywords per corpus text, with the sentiment of their sentences.
+KEYWORD_EXTRACTION_SQL = _TEXT_TOKENS + _SENTENCES + """,
+nt AS (SELECT count(*) AS texts FROM t),
+stop AS (SELECT DISTINCT term FROM lx WHERE kind = 'stopword' AND term <> ''),
+kt AS (SELECT text_id, token FROM tk WHERE length(token) >= 3 AND token NOT IN (SELECT term FROM stop)),
+tf AS (SELECT text_id, token, count(*) AS c FROM kt GROUP BY ALL),
+tf2 AS (SELECT *, c / sum(c) OVER (PARTITION BY text_id) AS tf FROM tf),
+dfq AS (SELECT token, count(*) AS df FROM tf GROUP BY token),
+x AS (SELECT tf2.text_id, tf2.token, tf2.tf * ln((SELECT texts FROM nt) / dfq.df) AS tfidf
+      FROM tf2 JOIN dfq USING (token)),
+y AS (SELECT *, max(tfidf) OVER (PARTITION BY text_id) AS mx FROM x),
+z AS (SELECT text_id, token, tfidf / mx AS relevance,
+             row_number() OVER (PARTITION BY text_id ORDER BY tfidf / mx DESC, token) AS rank FROM y WHERE mx > 0),
+top AS (SELECT * FROM z WHERE rank <= 50),
+w AS (SELECT term, avg(weight) AS weight FROM lx WHERE kind = 'sentiment' AND term NOT LIKE '% %' GROUP BY term),
+neg AS (SELECT DISTINCT term FROM lx WHERE kind = 'negator' AND term NOT LIKE '% %'),
+p AS (SELECT text_id, sentence_pos, token, lag(token) OVER (PARTITION BY text_id, sentence_pos ORDER BY pos) AS prev
+      FROM st),
+sc AS (SELECT p.text_id, p.sentence_pos,
+              coalesce(avg(CASE WHEN neg.term IS NOT NULL THEN -w.weight ELSE w.weight END), 0.0) AS score
+       FROM p LEFT JOIN w ON p.token = w.term LEFT JOIN neg ON p.prev = neg.term GROUP BY ALL),
+tsd AS (SELECT DISTINCT text_id, sentence_pos, token FROM st),
+ks AS (SELECT tsd.text_id, tsd.token, avg(sc.score) AS score FROM tsd JOIN sc USING (text_id, sentence_pos)
+       GROUP BY ALL)
+SELECT top.text_id, top.token AS keyword, CAST(top.rank AS INTEGER) AS rank, top.relevance,
+       coalesce(ks.score, 0.0) AS score,
+       CASE WHEN coalesce(ks.score, 0.0) > 0 THEN 'positive' WHEN coalesce(ks.score, 0.0) < 0 THEN 'negative'
+            ELSE 'neutral' END AS sentiment
+FROM top LEFT JOIN ks USING (text_id, token)
+"""
