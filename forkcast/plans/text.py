@@ -287,3 +287,26 @@ SELECT top.text_id, top.token AS keyword, CAST(top.rank AS INTEGER) AS rank, top
             ELSE 'neutral' END AS sentiment
 FROM top LEFT JOIN ks USING (text_id, token)
 """
+
+# DuckDB statement of the per-restaurant lexicon sentiment of cleaned review texts.
+RESTAURANT_SENTIMENT_SQL = """
+WITH r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source, review_id ORDER BY retrieved_time DESC) rn
+                          FROM stored_reviews) WHERE rn = 1),
+c AS (SELECT source, review_id, restaurant_id,
+             nullif(regexp_replace(regexp_replace(review_text, '[\\r\\n]', '', 'g'), '^\\s+|\\s+$', '', 'g'), '') AS t
+      FROM r),
+c1 AS (SELECT * FROM c WHERE t IS NOT NULL AND t NOT IN ('unknown', 'None', 'Nan')),
+tk AS (SELECT source, review_id, unnest(regexp_extract_all(lower(t), '\\p{L}+')) AS token,
+              unnest(range(CAST(len(regexp_extract_all(lower(t), '\\p{L}+')) AS BIGINT))) AS pos FROM c1),
+lx AS (SELECT regexp_replace(lower(term), '^\\s+|\\s+$', '', 'g') AS term, kind, weight FROM lexicon),
+w AS (SELECT term, avg(weight) AS weight FROM lx WHERE kind = 'sentiment' AND term NOT LIKE '% %' GROUP BY term),
+neg AS (SELECT DISTINCT term FROM lx WHERE kind = 'negator' AND term NOT LIKE '% %'),
+p AS (SELECT source, review_id, token, lag(token) OVER (PARTITION BY source, review_id ORDER BY pos) AS prev FROM tk),
+s AS (SELECT p.source, p.review_id, avg(CASE WHEN neg.term IS NOT NULL THEN -w.weight ELSE w.weight END) AS score
+      FROM p LEFT JOIN w ON p.token = w.term LEFT JOIN neg ON p.prev = neg.term GROUP BY ALL),
+v AS (SELECT c1.source, c1.restaurant_id, coalesce(s.score, 0.0) AS score FROM c1 LEFT JOIN s USING (source, review_id))
+SELECT source, restaurant_id, count(*) AS reviews, avg(score) AS avg_score,
+       count(*) FILTER (WHERE score > 0) AS positive, count(*) FILTER (WHERE score < 0) AS negative,
+       count(*) FILTER (WHERE score = 0) AS neutral
+FROM v GROUP BY ALL
+"""
