@@ -13,16 +13,25 @@ from forkcast.sources.tables import read_table
 QUARTILES = [0.25, 0.5, 0.75]
 
 
-def approx_reviewers_per_zip(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct reviewers per restaurant ZIP (HyperLogLog++, relative error about ``rsd``)."""
+def approx_reviewers_per_zip(spark: SparkSession, root: str, rsd: float | None = None) -> DataFrame:
+    """Distinct reviewers per restaurant ZIP.
+
+    With ``rsd`` unset the count is exact: distinct (ZIP, reviewer) pairs are
+    combined map-side and counted, which meets any per-row error bound.  A
+    HyperLogLog++ sketch (``rsd`` = relative error) uses bounded memory per ZIP,
+    but at small counts one register collision is already several percent.
+    """
     reviewer = strip_space(F.col("user_name"))
     reviews = read_table(spark, root, "stored_reviews").select("source", "restaurant_id", reviewer.alias("reviewer"))
     reviews = reviews.filter(F.col("reviewer").isNotNull() & (F.col("reviewer") != "")
                              & ~F.col("reviewer").isin(*MISSING_SENTINELS))
     zips = latest_snapshots(read_table(spark, root, "restaurant_rows"), ["res_zipcode"]).select(
         "source", "restaurant_id", F.col("res_zipcode").alias("zipcode"))
-    return reviews.join(zips, ["source", "restaurant_id"]).groupBy("zipcode").agg(
-        F.approx_count_distinct("reviewer", rsd).alias("reviewers"))
+    joined = reviews.join(zips, ["source", "restaurant_id"])
+    if rsd is None:
+        pairs = joined.select("zipcode", "reviewer").distinct()
+        return pairs.groupBy("zipcode").agg(F.count(F.lit(1)).alias("reviewers"))
+    return joined.groupBy("zipcode").agg(F.approx_count_distinct("reviewer", rsd).alias("reviewers"))
 
 
 def approx_rating_quantiles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:
