@@ -129,7 +129,7 @@ def similar_lines(docs: DataFrame, index: DataFrame, n: int, similarity: float)
     asked = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
     places = (lines.join(asked, "content", "left_semi").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
               .groupBy("doc_id").agg(F.collect_list("content").alias("contents")))
-    sets = stored(docs.join(places, "doc_id").select("text", "contents")
+    sets = stored(docs.join(places.hint("merge"), "doc_id").select("text", "contents")
                   .mapInArrow(_line_sets(n), "content long, shingles array<long>").dropDuplicates(["content"]))
     both = (pairs.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("left")), "a")
             .join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("right")), "b"))
