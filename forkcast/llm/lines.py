@@ -64,7 +64,7 @@ def without_repeated_lines(docs: DataFrame, sites: int = 8) -> DataFrame:
     lines = F.split("text", "\n")
     kept = F.filter(lines, lambda line, i: ~F.array_contains(
         "_repeats", F.struct(i.alias("place"), F.xxhash64(F.trim(line)).alias("hash"))))
-    return (docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id")), "left")
+    return (docs.join(found.hint("merge"), docs["doc_id"].eqNullSafe(F.col("_id")), "left")
             .withColumn("_kept", F.when(F.col("_repeats").isNotNull(), kept))
             .withColumn("n_removed", F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)))
             .withColumn("text", F.coalesce(F.array_join("_kept", "\n"), "text"))
