@@ -215,7 +215,8 @@ def jaccard_components(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFr
     members = stored(sets.join(clusters, "node").drop("node"))
     sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     members = members.join(sizes, "component").withColumn("block", F.pmod(F.xxhash64("print"), "blocks").cast("int"))
-    candidates = (docs.join(members, F.col("doc_id").eqNullSafe(F.col("id")))
+    # The members grow with the documents, so their texts are fetched by a shuffle at any size.
+    candidates = (docs.join(members.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")))
                   .select("text", "print", "copies", "component", "blocks", "block"))
     blocks = (candidates.mapInArrow(_candidate_sets(n), "print binary, copies long, component long, blocks int, "
                                     "block int, shingles binary")
