@@ -34,16 +34,16 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     only where no other document of their group has one.
     """
     kept = (jaccard_join.jaccard_components(docs, n=5, percent=80)
-            .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_id")).distinct())
-    return (docs.join(kept, docs["doc_id"].eqNullSafe(F.col("_id")), "left_semi")
+            .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("id")).distinct())
+    return (docs.join(kept, docs["doc_id"].eqNullSafe(kept["id"]), "left_semi")
             .dropDuplicates(["doc_id", "text"]).select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that contain no benchmark item."""
     found = decontaminate.contaminated(docs, read_table(spark, folder, "benchmark")).select(
-        F.col("doc_id").alias("_id")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("_id")), "left_anti")
+        F.col("doc_id").alias("id")).distinct()
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["id"]), "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -60,12 +60,14 @@ def without_repeated_lines(docs: DataFrame, sites: int = 8) -> DataFrame:
     source counts as no site.  Rows that share a doc_id, or have none, are
     cleaned each by its own lines.
     """
-    found = repeated_lines(docs, sites).select(F.col("doc_id").alias("_id"), F.col("repeats").alias("_repeats"))
-    lines = F.split("text", "\n")
+    found = repeated_lines(docs, sites).select(F.col("doc_id").alias("id"), "repeats")
+    rows = docs.select(F.struct(*docs.columns).alias("row"))  # so that no column of docs meets one of ours
+    lines = F.split("row.text", "\n")
     kept = F.filter(lines, lambda line, i: ~F.array_contains(
-        "_repeats", F.struct(i.alias("place"), F.xxhash64(F.trim(line)).alias("hash"))))
-    return (docs.join(found.hint("merge"), docs["doc_id"].eqNullSafe(F.col("_id")), "left")
-            .withColumn("_kept", F.when(F.col("_repeats").isNotNull(), kept))
-            .withColumn("n_removed", F.coalesce(F.size(lines) - F.size("_kept"), F.lit(0)))
-            .withColumn("text", F.coalesce(F.array_join("_kept", "\n"), "text"))
-            .drop("_id", "_repeats", "_kept"))
+        "repeats", F.struct(i.alias("place"), F.xxhash64(F.trim(line)).alias("hash"))))
+    removed = F.coalesce(F.size(lines) - F.size("kept"), F.lit(0)).alias("n_removed")
+    text = F.coalesce(F.array_join("kept", "\n"), "row.text").alias("text")
+    return (rows.join(found.hint("merge"), F.col("row.doc_id").eqNullSafe(F.col("id")), "left")
+            .withColumn("kept", F.when(F.col("repeats").isNotNull(), kept))
+            .select(*(text if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns if c != "n_removed"),
+                    removed))

@@ -31,6 +31,7 @@ sports.example/en/results/17 www.music.example/fr/concerts/6 science.example/es/
 blog.anthon.example/en/471 www.theater.example/en/853 m.thorn.example/en/25 other.example/en/685 therin.example/en/770
 www.ration.example/en/148.html blog.thermal.example/es/978 station.example/fr/825 method.example/en/453 earth.example/de/52
 www.northern.example/fr/144 brother.example/en/9 weather.nation.example/en/88 leather.example/en/606 www.rest.example/es/21
+www.garden.example college.example atlas.example notebook.example/ www.other.example m.river.example/
 handbook.example/en/234 blog.thesis.example/de/180 www.forest.example/en/618/ mountain.example/en/785 orchard.example/fr/414""".split()
 
 
