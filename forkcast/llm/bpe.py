@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 
 from forkcast.llm.words import row_pieces
 
-KEPT = 600_000  # distinct strings whose ids a worker remembers before it starts afresh
+KEPT = 300_000  # distinct strings whose ids a worker remembers before it starts afresh
 SPACE = regex.compile(r"\s+")
 SEPARATORS = "\x1c\x1d\x1e\x1f"  # Python splits at these, the tokenizer does not
 NONE = np.int64(1) << 62

@@ -10,6 +10,7 @@ on its full shingle sets, block against block.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,8 +25,7 @@ from forkcast.llm.tables import stored
 from forkcast.llm.words import distinct, mix, row_pieces, shingles, word_hashes
 
 BLOCK = 256  # distinct sets of a cluster compared with each other in one task step
-SPARE = 2  # exact segments beyond those needed, so that nearly empty ones need not be indexed
-SHORT = 1  # a segment of so few shingles says little about a document
+SHORT = 1  # a segment of so few shingles says little about a document, so it is left out of the index
 
 
 def allocate(size: int, errors: int) -> tuple[int, int]:
@@ -50,7 +50,11 @@ def _segments(top: int, percent: int) -> tuple[np.ndarray, np.ndarray, int]:
     """For the band that ends at ``top``: inner cut points of the hash range, budget of each segment, spare ones."""
     errors = 2 * top * (100 - percent) // (100 + percent)
     exact, pairs = allocate(top, errors)
-    spare = SPARE if errors >= 4 and not pairs else 0
+    # Segments beyond those needed make up for short ones.  Lengths follow a Poisson distribution, and the
+    # smallest sets of the band have the shortest segments.
+    length = top / 1.3 / (errors + 1)
+    short = (errors + 1) * (1 + length) * math.exp(-length)
+    spare = math.ceil(short + 3 * math.sqrt(short)) if errors >= 4 and not pairs else 0
     budget = np.array([1] * (exact + spare) + [2] * pairs)
     share = np.cumsum(budget)[:-1] / budget.sum()
     return (share * 2.0 ** 64).astype(np.uint64), budget, spare
