@@ -67,7 +67,7 @@ def flatten_sentiment(replies: DataFrame) -> DataFrame:
 def _winners(categories: Column) -> Column:
     """Per category, every tone tied at the highest score, when that score is above 0."""
     def per_category(c: Column) -> Column:
-        tones = F.transform(c["tones"], lambda t: F.struct(
+        tones = F.transform(F.coalesce(c["tones"], F.array()), lambda t: F.struct(
             t["tone_id"].alias("tone_id"), t["tone_name"].alias("tone_name"),
             as_double(t["score"]).alias("score")))
         best = F.array_max(F.transform(tones, lambda t: t["score"]))

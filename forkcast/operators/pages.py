@@ -18,10 +18,10 @@ BLOCK_TAGS = "p|div|li|ul|ol|h[1-6]|article|section|table|tr|td|th|blockquote|pr
 AD_MARKERS = "ad|ads|advert|advertisement|sponsor|sponsored|banner|promo"
 
 
-def drop_elements(html: Column, tags) -> Column:
+def drop_elements(html: Column, tags, gap: str = " ") -> Column:
     out = html
     for tag in tags:
-        out = F.regexp_replace(out, rf"(?is)<{tag}\b[^>]*>.*?</{tag}\s*>", " ")
+        out = F.regexp_replace(out, rf"(?is)<{tag}\b[^>]*>.*?</{tag}\s*>", gap)
     return out
 
 
@@ -36,21 +36,23 @@ def squeeze(col: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(col, r"(?U)\s+", " "), r"^ | $", "")
 
 
-def strip_tags(html: Column) -> Column:
-    no_tags = F.regexp_replace(F.regexp_replace(html, r"(?s)<[^>]*>", " "), r"(?s)<[^>]*$", " ")
+def strip_tags(html: Column, gap: str = " ") -> Column:
+    """Text with ``gap`` in place of every tag, entities decoded and white space squeezed."""
+    no_tags = F.regexp_replace(F.regexp_replace(html, r"(?s)<[^>]*>", gap), r"(?s)<[^>]*$", gap)
     return squeeze(decode_entities(no_tags))
 
 
 def page_title(html: Column) -> Column:
+    """The content of the first title element as it stands, or NULL."""
     raw = F.regexp_extract(html, r"(?is)<title\b[^>]*>(.*?)</title\s*>", 1)
     found = F.regexp_like(html, F.lit(r"(?is)<title\b[^>]*>.*?</title\s*>"))
-    return F.when(found, squeeze(decode_entities(raw)))
+    return F.when(found, raw)
 
 
 def raw_text(pages: DataFrame) -> DataFrame:
     """(page_id, url, title, text): scripts and styles removed with their content, then every tag."""
-    body = drop_elements(F.col("html"), HIDDEN)
-    return pages.select("page_id", "url", page_title(F.col("html")).alias("title"), strip_tags(body).alias("text"))
+    body = drop_elements(F.col("html"), HIDDEN, "")
+    return pages.select("page_id", "url", page_title(F.col("html")).alias("title"), strip_tags(body, "").alias("text"))
 
 
 def _ads_removed(html: Column) -> Column:

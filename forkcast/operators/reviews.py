@@ -27,16 +27,15 @@ def clean_reviews(df: DataFrame) -> DataFrame:
 def latest_copy(df: DataFrame, key: list[str], order_col: str) -> DataFrame:
     """One row per key: the row with the greatest ``order_col``.
 
-    A hash aggregate of ``max_by`` over the whole row combines map-side, so a
+    The greatest struct of order and row combines map-side, so a
     key repeated many times never gathers in one task, unlike a ranking window.
     Rows tied on ``order_col`` must be identical copies for the result to be unique;
     otherwise the greatest whole row wins.
     """
     others = [c for c in df.columns if c not in key]
     packed = F.struct(*[F.col(c) for c in others])
-    order = F.struct(F.col(order_col), packed)
-    agg = df.groupBy(*key).agg(F.max_by(packed, order).alias("_row"))
-    return agg.select(*key, *[F.col("_row")[c].alias(c) for c in others]).select(*df.columns)
+    agg = df.groupBy(*key).agg(F.max(F.struct(F.col(order_col).alias("order"), packed.alias("row"))).alias("_last"))
+    return agg.select(*key, *[F.col("_last.row")[c].alias(c) for c in others]).select(*df.columns)
 
 
 def dedup_reviews(df: DataFrame, columns: list[str] | None = None) -> DataFrame:

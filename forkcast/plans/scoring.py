@@ -51,17 +51,25 @@ def _model_path(spark: SparkSession, root: str) -> str:
 
 
 def fitted_model(spark: SparkSession, root: str, refit: bool = False) -> tuple[LinearRegressionModel, dict, list]:
-    """The score model: fitted once per training table and saved; later runs load it."""
+    """The score model: fitted once for the rows of the training table and saved; later runs load it.
+
+    Changed rows have another fingerprint, so the model is fitted anew.
+    """
     train, vocab, names = training_features(spark, root)
     base = _model_path(spark, root)
     ledger = Ledger(spark, base)
-    attempt = None if refit else ledger.committed_attempt("model")
+    rows = read_table(spark, root, "training_reviews")
+    hashed = F.xxhash64(*rows.columns)
+    low, high, count = rows.agg(F.sum(hashed.bitwiseAND(0xFFFFFFFF)), F.sum(F.shiftrightunsigned(hashed, 32)),
+                                F.count(F.lit(1))).first()
+    unit = f"model-{low or 0:x}-{high or 0:x}-{count}"
+    attempt = None if refit else ledger.committed_attempt(unit)
     if attempt:
         return LinearRegressionModel.load(f"{base}/model/{attempt}"), vocab, names
     model = reg.fit(train, names)
     attempt = new_attempt()
     model.save(f"{base}/model/{attempt}")
-    ledger.commit("model", attempt)
+    ledger.commit(unit, attempt)
     return model, vocab, names
 
 
@@ -168,7 +176,7 @@ def zip_class_counts(spark: SparkSession, root: str, start: str = "2017-11-17 06
         "source", "restaurant_id", F.col("res_zipcode").alias("zipcode"))
     joined = classed.join(zips, ["source", "restaurant_id"])
     return joined.groupBy("zipcode", "class_name").agg(
-        F.count_distinct("source", "review_id").alias("reviews"), F.avg("confidence").alias("avg_confidence"))
+        F.count(F.lit(1)).alias("reviews"), F.avg("confidence").alias("avg_confidence"))
 
 
 def restaurant_class_mix(spark: SparkSession, root: str) -> DataFrame:

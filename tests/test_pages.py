@@ -14,9 +14,9 @@ PAGES = [
 def test_raw_text_rules(spark):
     df = spark.createDataFrame(PAGES, "page_id long, url string, html string")
     rows = {r.page_id: r for r in raw_text(df).collect()}
-    assert rows[1].title == "Hi & bye"
-    assert rows[1].text == "Hi & bye One <two> \"q\" 's' end tail"
-    assert rows[2].title is None and rows[2].text == "Menu Buy now Shared footer text Only here"
+    assert rows[1].title == "Hi &amp; bye"
+    assert rows[1].text == "Hi & byeOne <two>\"q\" 's' end tail"
+    assert rows[2].title is None and rows[2].text == "MenuBuy nowShared footer textOnly here"
 
 
 def test_cleaned_text_drops_navigation_ads_and_repeated_blocks(spark):
