@@ -37,6 +37,11 @@ def letter_tokens(col: Column) -> Column:
     return F.regexp_extract_all(F.lower(col), F.lit(LETTER_RUN), 0)
 
 
+def words(col: Column) -> Column:
+    """Lower-cased maximal runs of Unicode letters and digits; none for NULL."""
+    return F.coalesce(F.regexp_extract_all(F.lower(col), F.lit(r"[\p{L}\p{Nd}]+"), 0), F.array().cast("array<string>"))
+
+
 def sentences(col: Column) -> Column:
     """Split after '.', '!' or '?' followed by white space; empty pieces dropped."""
     pieces = F.split(col, r"(?<=[.!?])\s+")

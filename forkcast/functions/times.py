@@ -43,3 +43,9 @@ def format_utc(col: Column) -> Column:
 def run_id_of(run_ts: str) -> str:
     """'rYYYYMMDD' partition name of a run time such as '2017-12-15 06:00:00'."""
     return "r" + run_ts[:10].replace("-", "")
+
+
+def run_unit(run_ts: str) -> str:
+    """'rYYYYMMDDTHHMMSS', which tells two runs of one day apart and sorts by time."""
+    clock = run_ts[10:].strip().replace(":", "").ljust(6, "0")
+    return f"{run_id_of(run_ts)}T{clock}"

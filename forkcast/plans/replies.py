@@ -79,7 +79,7 @@ def split_failed_replies(spark: SparkSession, root: str, quarantine: bool = True
     """Every reply with whether it is usable and, if not, why; failures go to a quarantine table."""
     df = failed_reply_reasons(spark, root)
     if quarantine:
-        publish(spark, df.filter(F.col("reason").isNotNull()), "quarantined_replies", files=1)
+        publish(spark, df.filter(F.col("reason").isNotNull()), "quarantined_replies")
     return df.select("origin", "reply_id", "kind", "request_key", F.col("reason").isNull().alias("ok"), "reason")
 
 

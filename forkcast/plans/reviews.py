@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forkcast.operators.restaurants import latest_snapshots
+from forkcast.operators.restaurants import latest_snapshots, restaurant_periods
 from forkcast.operators.reviews import clean_reviews, dedup_reviews, restaurant_review_summary as summary
 from forkcast.operators.reviews import review_timeline as timeline
 from forkcast.sources.tables import read_table
@@ -46,6 +46,11 @@ def latest_restaurants(spark: SparkSession, root: str) -> DataFrame:
     return current_restaurants(spark, root).select(*LATEST_COLUMNS)
 
 
+def restaurant_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which a restaurant's name, ZIP code, open state and rating stayed the same."""
+    return restaurant_periods(read_table(spark, root, "restaurant_rows"))
+
+
 def review_timeline(spark: SparkSession, root: str, start: str = "2017-01-01", end: str = "2018-01-01",
                     slice_: str = "1 day") -> DataFrame:
     """Daily review counts and mean rating per source over a date range."""

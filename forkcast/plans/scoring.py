@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from forkcast.operators import features as feat
 from forkcast.operators import naive_bayes as nb
@@ -20,9 +21,15 @@ from forkcast.sources.tables import read_table
 SCORED_RUN = "r20171201"
 CLASSIFIED_COLUMNS = ["source", "review_id", "restaurant_id", "review_text", "time_stamp", "retrieved_time",
                       "class_name", "confidence", "score"]
-MART_COLUMNS = ["source", "restaurant_id", "review_id", "review_text", "class_name", "confidence", "score",
-                "review_time", "retrieved_time", "restaurant_name", "res_city", "res_latitude", "res_longitude",
-                "zipcode", "aggregate_rating", "res_rating_text", "rating_color", "votes"]
+# The layout of the classified-review table that the reviews of both sites and the 311 cases share.
+CLASSIFIED_LAYOUT = {
+    "source": "string", "comment_count": "bigint", "foodie_color": "string", "likes": "bigint",
+    "profile_image": "string", "profile_url": "string", "rating": "double", "rating_color": "string",
+    "rating_text": "string", "rating_time_friendly": "string", "restaurant_id": "string",
+    "retrieved_time": "timestamp", "review_id": "string", "review_text": "string", "time_stamp": "timestamp",
+    "user_foodie_level": "string", "user_level_num": "bigint", "user_name": "string", "user_zomatohandle": "string",
+    "class_name": "string", "confidence": "double", "score": "double",
+}
 
 
 def _training(spark, root):
@@ -120,49 +127,62 @@ def regression_report(spark: SparkSession, root: str) -> DataFrame:
         "coefficients array<double>")
 
 
-def classified_reviews(spark: SparkSession, root: str, run_id: str = SCORED_RUN) -> DataFrame:
-    """The run's reviews with their class by key and, for zomato, the model score."""
-    stored = read_table(spark, root, "stored_reviews").filter(F.col("run_id") == run_id)
-    reviews = dedup_reviews(stored)
-    classed = attach_top_class(reviews, read_table(spark, root, "nlu_replies"))
+def scored(spark: SparkSession, root: str, classed: DataFrame) -> DataFrame:
+    """Adds ``score``: the regression's unclipped prediction for zomato rows, NULL for others."""
     model, vocab, names = fitted_model(spark, root)
-    encoded = feat.one_hot(classed, vocab)
-    scored = reg.score(encoded, model, names, out="model_score")
-    scored = scored.withColumn("score", F.when(F.col("source") == "zomato", F.col("model_score")))
-    return scored.select(*CLASSIFIED_COLUMNS)
+    out = reg.score(feat.one_hot(classed, vocab), model, names, out="model_score")
+    return out.withColumn("score", F.when(F.col("source") == "zomato", F.col("model_score"))).select(
+        *classed.columns, "score")
 
 
-def classified_table(spark: SparkSession) -> Ledger:
-    return Ledger(spark, f"{storage_root(spark)}/classified_reviews")
+def classified_schema() -> StructType:
+    return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in CLASSIFIED_LAYOUT.items()))
 
 
-def append_classified(spark: SparkSession, df: DataFrame, unit: str) -> DataFrame:
-    """Append rows to the one classified-review table, by column name, once per unit of work."""
-    ledger = classified_table(spark)
-    attempt = ledger.committed_attempt(unit)
-    if not attempt:
-        attempt = ledger.begin()
-        ledger.write(df, "rows", unit, attempt)
-        ledger.commit(unit, attempt)
+def classified_table(spark: SparkSession, root: str) -> Ledger:
+    return Ledger(spark, f"{storage_root(spark)}/classified_reviews/{input_tag(root)}")
+
+
+def append_classified(spark: SparkSession, root: str, df: DataFrame, unit: str) -> DataFrame:
+    """Append rows to the one classified-review table, by column name; a unit published again replaces its rows.
+
+    Columns of the full layout that ``df`` lacks are NULL; other columns are left out.
+    """
+    ledger = classified_table(spark, root)
+    attempt = ledger.begin()
+    rows = df.select(*[(F.col(name) if name in df.columns else F.lit(None)).cast(kind).alias(name)
+                       for name, kind in CLASSIFIED_LAYOUT.items()])
+    ledger.write(rows, "rows", unit, attempt)
+    ledger.commit(unit, attempt)
     return spark.read.parquet(ledger.path("rows", unit, attempt))
 
 
 def review_scoring_run(spark: SparkSession, root: str, run_id: str = SCORED_RUN) -> DataFrame:
     """Classify the run's reviews from landed replies, score zomato reviews, publish the rows."""
-    rows = classified_reviews(spark, root, run_id)
-    return append_classified(spark, rows, f"reviews-{run_id}-{input_tag(root)}").select(*CLASSIFIED_COLUMNS)
+    reviews = dedup_reviews(read_table(spark, root, "stored_reviews").filter(F.col("run_id") == run_id))
+    rows = scored(spark, root, attach_top_class(reviews, read_table(spark, root, "nlu_replies")))
+    return append_classified(spark, root, rows, f"reviews-{run_id}").select(*CLASSIFIED_COLUMNS)
 
 
 def review_mart(spark: SparkSession, root: str, run_id: str = SCORED_RUN) -> DataFrame:
     """Classified rows joined to their review and the restaurant's latest snapshot; rebuilt on every call."""
-    classified = review_scoring_run(spark, root, run_id)
+    return publish(spark, _mart(spark, root, review_scoring_run(spark, root, run_id)), "review_mart")
+
+
+def mart_schema(spark: SparkSession, root: str) -> StructType:
+    """Columns of the review mart, without building it."""
+    return _mart(spark, root, spark.createDataFrame([], classified_schema())).schema
+
+
+def _mart(spark: SparkSession, root: str, classified: DataFrame) -> DataFrame:
     snaps = latest_snapshots(read_table(spark, root, "restaurant_rows"))
-    mart = classified.join(snaps.drop("retrieved_time", "review_text"), ["source", "restaurant_id"]).select(
+    listed = snaps.select("source", "restaurant_id", "restaurant_name", "res_city", "res_latitude", "res_longitude",
+                          "res_zipcode", "aggregate_rating", "res_rating_text", "rating_color", "votes")
+    return classified.select(*CLASSIFIED_COLUMNS).join(listed, ["source", "restaurant_id"]).select(
         "source", "restaurant_id", "review_id", "review_text", "class_name", "confidence", "score",
         F.col("time_stamp").alias("review_time"), F.to_date("retrieved_time").alias("retrieved_time"),
         "restaurant_name", "res_city", "res_latitude", "res_longitude", F.col("res_zipcode").alias("zipcode"),
         "aggregate_rating", "res_rating_text", "rating_color", "votes")
-    return publish(spark, mart, "review_mart").select(*MART_COLUMNS)
 
 
 def zip_class_counts(spark: SparkSession, root: str, start: str = "2017-11-17 06:00:00",
@@ -203,16 +223,32 @@ def text_class_model(spark: SparkSession, root: str, save: bool = True) -> DataF
 
 def classify_review_texts(spark: SparkSession, root: str) -> DataFrame:
     """Every stored review's text classified into the review classes, with a confidence."""
+    return classify_texts(spark, root, dedup_reviews(read_table(spark, root, "stored_reviews"), ["review_text"]))
+
+
+def classify_texts(spark: SparkSession, root: str, reviews: DataFrame) -> DataFrame:
+    """(source, review_id, class_name, confidence, classes) of each review by the text model."""
     table = text_class_model(spark, root, save=False).withColumnRenamed("class_name", "class")
-    model = nb.Model(table)
-    reviews = dedup_reviews(read_table(spark, root, "stored_reviews"), ["review_text"]).select(
-        "source", "review_id", "review_text")
-    ranked = nb.classify(reviews, ["source", "review_id"], model, text="review_text")
+    ranked = nb.classify(reviews.select("source", "review_id", "review_text"), ["source", "review_id"],
+                         nb.Model(table), text="review_text")
     return ranked.select("source", "review_id", F.col("ranked")[0]["class"].alias("class_name"),
                          F.col("ranked")[0]["prob"].alias("confidence"),
                          F.transform("ranked", lambda r: r["class"]).alias("classes"))
 
 
+def text_class_evaluation(spark: SparkSession, root: str, folds: int = 10) -> DataFrame:
+    """Confusion table of the text classifier, each review classified by a model of the other folds."""
+    docs = _training(spark, root).filter(F.col("review_text").isNotNull()).withColumn(
+        "fold", F.coalesce(F.pmod(F.col("review_id").try_cast("bigint"), F.lit(folds)), F.lit(-1)))
+    pairs = nb.cross_classify(docs, "review_id", "class_name", "fold", text="review_text")
+    counts = pairs.groupBy("class_name", "predicted").agg(F.count(F.lit(1)).alias("reviews"))
+    of_class, everything = Window.partitionBy("class_name"), Window.partitionBy()  # at most one row per class pair
+    hits = F.sum(F.when(F.col("class_name") == F.col("predicted"), F.col("reviews")).otherwise(0)).over(everything)
+    return counts.select("class_name", "predicted", "reviews",
+                         (F.col("reviews") / F.sum("reviews").over(of_class)).alias("share"),
+                         (hits / F.sum("reviews").over(everything)).alias("accuracy"))
+
+
 # DuckDB statement of the per-ZIP class counts over the 14 days before the latest run.
 ZIP_CLASS_COUNTS_SQL = """
 WITH r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source, review_id ORDER BY retrieved_time DESC) rn

@@ -94,10 +94,11 @@ def taxonomy_classification(spark: SparkSession, root: str, k: int = 3) -> DataF
 def trigrams(text):
     """Overlapping 3-character sequences of the lower-cased text, white space runs made one space."""
     def grams(s):
-        n = F.length(s)
-        return F.when(n >= 3, F.transform(F.sequence(F.lit(1), n - 2), lambda i: F.substring(s, i, 3))).otherwise(
-            F.array().cast("array<string>"))
-    return bind(F.regexp_replace(F.lower(text), r"\s+", " "), grams)
+        n = F.size(s)
+        return F.when(n >= 3, F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.concat(
+            F.get(s, i), F.get(s, i + 1), F.get(s, i + 2)))).otherwise(F.array().cast("array<string>"))
+    characters = F.regexp_extract_all(F.regexp_replace(F.lower(text), r"\s+", " "), F.lit("(?s)."), 0)
+    return bind(characters, grams)
 
 
 def language_detection(spark: SparkSession, root: str, holdout_mod: int = 5) -> DataFrame:
@@ -112,19 +113,10 @@ def language_detection(spark: SparkSession, root: str, holdout_mod: int = 5) ->
         "given_lang")
 
 
-TEXT_TABLES = ["texts", "entities", "keywords", "concepts", "relations", "taxonomies", "sentiments",
-               "document_tone", "sentence_tone"]
-
-
-def reply_annotation_tables(spark: SparkSession, root: str) -> DataFrame:
-    """The nine text tables from landed annotation replies, published by name; returns the sentiments table.
-
-    Failed replies are quarantined with their reason and yield no annotation rows.
-    """
+def annotation_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The nine text tables by name, from the corpus and its landed annotation replies."""
     replies = read_table(spark, root, "nlu_replies").filter(F.col("source") == "corpus")
-    failed = with_failure(distinct_replies(replies), http=False).filter(F.col("reason").isNotNull())
-    publish(spark, failed.drop("keys"), "quarantined_annotation_replies", files=1)
-    tables = {
+    return {
         "texts": corpus_texts(spark, root),
         "entities": ann.flatten_entities(replies),
         "keywords": ann.flatten_keywords(replies),
@@ -133,10 +125,20 @@ def reply_annotation_tables(spark: SparkSession, root: str) -> DataFrame:
         "taxonomies": ann.flatten_taxonomy(replies),
         "document_tone": ann.dominant_document_tone(replies),
         "sentence_tone": ann.dominant_sentence_tone(replies),
+        "sentiments": ann.flatten_sentiment(replies),
     }
-    for name, df in tables.items():
-        publish(spark, df, name)
-    return publish(spark, ann.flatten_sentiment(replies), "sentiments").select("text_id", "sentiment", "score")
+
+
+def reply_annotation_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The nine text tables from landed annotation replies, published by name; returns the sentiments table.
+
+    Failed replies are quarantined with their reason and yield no annotation rows.
+    """
+    replies = read_table(spark, root, "nlu_replies").filter(F.col("source") == "corpus")
+    failed = with_failure(distinct_replies(replies), http=False).filter(F.col("reason").isNotNull())
+    publish(spark, failed.drop("keys"), "quarantined_annotation_replies")
+    published = {name: publish(spark, df, name) for name, df in annotation_tables(spark, root).items()}
+    return published["sentiments"].select("text_id", "sentiment", "score")
 
 
 def annotate_corpus(spark: SparkSession, root: str) -> DataFrame:
@@ -155,6 +157,7 @@ def annotate_corpus(spark: SparkSession, root: str) -> DataFrame:
         "annotated_document_tone": tx.tone_scores(texts, lex),
         "annotated_sentence_tone": tx.sentence_tone_scores(texts, lex),
         "annotated_targets": tx.targeted_sentiment(texts, lex),
+        "annotated_taxonomies": taxonomy_classification(spark, root),
     }
     counts = []
     for name, df in tables.items():

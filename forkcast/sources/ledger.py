@@ -3,12 +3,14 @@
 A unit of work (a run or a stream batch) writes each of its tables into a
 fresh attempt folder, then appends one commit row.  Readers trust only
 attempts named by a commit row, so a stop between the data and the commit
-leaves nothing visible, and a rerun of a committed unit is a no-op.
+leaves nothing visible.  A unit committed again replaces its earlier rows.
 Nothing is ever deleted or overwritten.
 """
 
 from __future__ import annotations
 
+import time
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,27 +25,19 @@ class Ledger:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _read(self, path: str, base: str | None = None) -> DataFrame | None:
-        try:
-            reader = self.spark.read
-            if base:
-                reader = reader.option("basePath", base)
-            return reader.parquet(path)
-        except AnalysisException:
-            return None
-
     def commits(self) -> list[tuple[str, str]]:
-        """(unit, attempt) of every committed unit; one small row per unit."""
-        df = self._read(f"{self.root}/{_COMMITS}")
-        if df is None:
+        """(unit, attempt) of every committed unit in unit order, its last commit; one small row per unit."""
+        try:
+            rows = self.spark.read.schema("unit string, attempt string, at long").parquet(f"{self.root}/{_COMMITS}")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
-        return [(r.unit, r.attempt) for r in df.select("unit", "attempt").distinct().collect()]
+        last = rows.groupBy("unit").agg(F.max(F.struct("at", "attempt")).alias("last"))
+        return sorted((r.unit, r.attempt) for r in last.select("unit", "last.attempt").collect())
 
     def committed_attempt(self, unit: str) -> str | None:
-        for u, a in self.commits():
-            if u == str(unit):
-                return a
-        return None
+        return dict(self.commits()).get(str(unit))
 
     def begin(self) -> str:
         return new_attempt()
@@ -55,40 +49,18 @@ class Ledger:
         df.write.mode("errorifexists").parquet(self.path(table, str(unit), attempt))
 
     def commit(self, unit: str, attempt: str) -> None:
-        row = self.spark.createDataFrame([(str(unit), attempt)], "unit string, attempt string")
+        row = self.spark.createDataFrame([(str(unit), attempt, time.time_ns())],
+                                         "unit string, attempt string, at long")
         row.write.mode("append").parquet(f"{self.root}/{_COMMITS}")
 
-    def read(self, table: str, units: list[str] | None = None, exclude: list[str] | None = None) -> DataFrame | None:
-        """Rows of ``table`` from committed attempts only, without the ledger columns."""
-        chosen = [(u, a) for u, a in self.commits()
-                  if (units is None or u in units) and (exclude is None or u not in exclude)]
-        frames = []
-        for u, a in chosen:
-            df = self._read(self.path(table, u, a))
-            if df is not None:
-                frames.append(df)
-        if not frames:
-            return None
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f, allowMissingColumns=True)
-        return out
-
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    return spark.createDataFrame([], df.schema)
-
+    def read(self, table: str, units: list[str] | None = None, before: str | None = None) -> DataFrame | None:
+        """Rows of ``table`` from committed attempts only, as one scan; None if there are none.
 
-def union_all(frames: list[DataFrame | None]) -> DataFrame | None:
-    kept = [f for f in frames if f is not None]
-    if not kept:
-        return None
-    out = kept[0]
-    for f in kept[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
-def drop_ledger_columns(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in ("unit", "attempt") if c in df.columns]).select(
-        *[F.col(c) for c in df.columns if c not in ("unit", "attempt")])
+        ``units`` names the units to read, ``before`` keeps those that sort
+        before it.  A committed folder that is missing is an error.
+        """
+        paths = [self.path(table, u, a) for u, a in self.commits()
+                 if (units is None or u in units) and (before is None or u < before)]
+        if not paths:
+            return None
+        return self.spark.read.option("basePath", f"{self.root}/{table}").parquet(*paths).drop("unit", "attempt")

@@ -1,10 +1,16 @@
+import datetime
+import json
+
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from forkcast.functions.times import run_id_of
+from forkcast.functions.times import run_unit
 from forkcast.operators import ingest as ops
 from forkcast.plans import ingest
 from forkcast.plans.ingest import ReviewStore, ingest_run
 from forkcast.session import storage_root
+from forkcast.sources.ledger import Ledger
 
 
 def test_rerun_adds_nothing_and_stop_before_commit_repeats_nothing(spark, sf001, tmp_path):
@@ -18,8 +24,8 @@ def test_rerun_adds_nothing_and_stop_before_commit_repeats_nothing(spark, sf001,
     assert rows.count() == rows.select("source", "review_id").distinct().count() > 0
     # A later run finds this run's reviews stored and adds none of them again.
     later = ingest_run(spark, sf001, run_ts="2017-12-29 06:00:00", store=store)
-    later_rows = later.ledger.read("reviews", units=[run_id_of("2017-12-29 06:00:00")])
-    assert later_rows is None or later_rows.join(rows, ["source", "review_id"]).count() == 0
+    later_rows = later.ledger.read("reviews", units=[run_unit("2017-12-29 06:00:00")])
+    assert later_rows.join(rows, ["source", "review_id"]).count() == 0
 
 
 def test_new_and_late_reviews_partition_the_unstored(spark, sf001):
@@ -40,3 +46,54 @@ def test_log_rows_include_zero_counts(spark, sf001):
     assert log.filter(F.col("count_val") == 0).count() > 0
     assert log.agg(F.sum("count_val")).collect()[0][0] == new.count()
     assert storage_root(spark)
+
+
+def test_two_runs_on_one_day_both_store_their_reviews(spark, tmp_path, sf001):
+    # Made-up reply of one review per run, landed in a folder with otherwise empty tables.
+    for name in ("stored_reviews", "fetch_log", "site_replies"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        if name != "site_replies":
+            table.limit(0).write.parquet(str(tmp_path / f"{name}.parquet"))
+    schema, store = table.schema, ReviewStore(spark, str(tmp_path), base=str(tmp_path / "store"))
+    for hour, run_ts in ((5, "2017-12-15 06:00:00"), (17, "2017-12-15 18:00:00")):
+        at = datetime.datetime(2017, 12, 15, hour)
+        body = json.dumps({"user_reviews": [{"review": {"id": hour, "timestamp": int(at.replace(tzinfo=datetime.UTC).timestamp()),
+                                                        "user": {"zomato_handle": "h", "foodie_color": "FF"}}}]})
+        row = {"reply_id": hour, "kind": "reviews", "source": "zomato", "request_key": "r", "scope": "77001",
+               "retrieved_time": at, "http_status": 200, "body": body}
+        spark.createDataFrame([tuple(row[c] for c in schema.names)], schema).write.mode("append").parquet(
+            str(tmp_path / "site_replies.parquet"))
+        ingest_run(spark, str(tmp_path), run_ts=run_ts, store=store)
+    rows = {r.review_id: r for r in store.ledger.read("reviews").collect()}
+    assert sorted(rows) == ["17", "5"] and {r.run_id for r in rows.values()} == {"r20171215"}
+    assert rows["5"].user_zomatohandle == "h" and rows["5"].foodie_color == "FF" and rows["5"].profile_url is None
+
+
+def test_a_missing_committed_folder_is_an_error(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    assert ledger.read("rows") is None
+    ledger.commit("a", "lost")
+    with pytest.raises(AnalysisException):
+        ledger.read("rows")
+
+
+def test_a_unit_committed_again_replaces_its_rows(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path / "ledger"))
+    for value, unit in ((1, "a"), (2, "b"), (3, "a")):
+        attempt = ledger.begin()
+        ledger.write(spark.createDataFrame([(value,)], "v int"), "rows", unit, attempt)
+        ledger.commit(unit, attempt)
+    assert sorted(r.v for r in ledger.read("rows").collect()) == [2, 3]
+    assert [r.v for r in ledger.read("rows", before="b").collect()] == [3]
+
+
+def test_stores_hold_old_and_new_rows_once(spark, sf001):
+    reviews = ingest.review_store(spark, sf001)
+    run, stored = ingest.review_ingest_run(spark, sf001), spark.read.parquet(f"{sf001}/stored_reviews.parquet")
+    new = reviews.join(stored, ["source", "review_id"], "left_anti")
+    assert reviews.count() == reviews.select("source", "review_id").distinct().count()
+    assert new.select(*run.columns).exceptAll(run).count() == 0 and new.count() == run.count()
+    assert new.where("source = 'zomato' and user_zomatohandle is not null").count() > 0
+    places = ingest.restaurant_store(spark, sf001).where("run_id = 'r20171215'")
+    found = {r.source: r for r in places.where("country_id is not null and category is not null").collect()}
+    assert found["yelp"].country_id == "US" and found["zomato"].country_id.isdigit() and found["zomato"].res_cityid.isdigit()

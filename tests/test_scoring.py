@@ -1,7 +1,8 @@
 import numpy as np
+from pyspark.sql import functions as F
 
 from forkcast.operators import features as feat
-from forkcast.plans import scoring
+from forkcast.plans import reviews, scoring
 from tests.compare import assert_same
 
 
@@ -83,3 +84,57 @@ def test_classify_review_texts(spark, sf001):
     assert (pdf["classes"].map(lambda c: c[0]) == pdf["class_name"]).all()
     model = scoring.text_class_model(spark, sf001, save=False)
     assert model.count() == 7 * model.select("token").distinct().count()
+
+
+def test_cross_classification_equals_a_model_per_fold(spark, sf001):
+    from forkcast.operators import naive_bayes as nb
+    docs = spark.read.parquet(f"{sf001}/training_reviews.parquet").where("review_text is not null").withColumn(
+        "fold", F.pmod(F.col("review_id").cast("long"), F.lit(3)))
+    got = {r.review_id: r.predicted for r in nb.cross_classify(
+        docs, "review_id", "class_name", "fold", text="review_text").collect()}
+    want = {}
+    for fold in range(3):
+        model = nb.Model(nb.train(docs.where(F.col("fold") != fold), "class_name", text="review_text"))
+        for r in nb.classify(docs.where(F.col("fold") == fold), ["review_id"], model, text="review_text").collect():
+            want[r.review_id] = r.ranked[0]["class"]
+    assert got == want
+
+
+def test_cross_classification_never_predicts_a_class_of_one_fold(spark):
+    from forkcast.operators import naive_bayes as nb
+    # Made-up texts: class c stands in fold 1 only.
+    docs = spark.createDataFrame([("1", "a", 0, "x x"), ("2", "a", 1, "x"), ("3", "b", 0, "y"), ("4", "b", 1, "y"),
+                                  ("5", "c", 1, "z"), ("6", "a", 0, "")],
+                                 "id string, label string, fold int, text string")
+    got = {r.id: r.predicted for r in nb.cross_classify(docs, "id", "label", "fold").collect()}
+    assert got["1"] == got["2"] == "a" and got["3"] == got["4"] == "b" and got["5"] == "a"
+
+
+def test_classified_table_holds_all_sources_once(spark, sf001):
+    from forkcast.plans import insights
+    first = insights.classified_reviews(spark, sf001)
+    again = insights.classified_reviews(spark, sf001)
+    assert first.count() == again.count() == again.select("source", "review_id").distinct().count()
+    assert {r.source for r in again.select("source").distinct().collect()} == {"zomato", "yelp", "311"}
+    assert spark.table("classified_reviews").where("unit not like 'run-%'").count() == again.count()
+
+
+def test_a_whole_run_classifies_what_it_took_in(spark, sf001):
+    from forkcast.plans import civic, ingest, insights
+    rows = insights.incremental_insights_run(spark, sf001)
+    new = ingest.review_ingest_run(spark, sf001).select("source", "review_id").unionByName(
+        civic.service_request_ingest(spark, sf001).select("source", "review_id"))
+    assert rows.select("source", "review_id").exceptAll(new).count() == 0 and rows.count() == new.count()
+    assert rows.where("source <> '311' and class_name is null").count() == 0
+    assert insights.incremental_insights_run(spark, sf001).count() == rows.count()
+
+
+def test_zip_overview_counts_every_placed_review_and_case(spark, sf001):
+    from forkcast.plans import insights
+    rows = insights.zip_health_overview(spark, sf001)
+    total = rows.agg(F.sum("reviews").alias("r"), F.sum("bad_food").alias("b"), F.sum("cases").alias("c")).first()
+    placed = reviews.unique_reviews(spark, sf001, ["restaurant_id"]).join(
+        reviews.current_restaurants(spark, sf001, ["res_zipcode"]).where("res_zipcode is not null"),
+        ["source", "restaurant_id"]).count()
+    assert total.r == placed and 0 < total.b < total.r and total.c > 0
+    assert rows.count() == rows.select("zipcode", "month").distinct().count()
