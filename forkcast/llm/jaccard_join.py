@@ -153,7 +153,7 @@ def common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     column, owner = (np.cumsum(shared) - 1)[column[keep := shared[column]]], owner[keep]
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
-    total, width = np.zeros((len(left), len(right)), np.float32), 4096
+    total, width = np.zeros((len(left), len(right)), np.float32), min(4096, int(shared.sum()) or 1)
     for low in range(0, int(shared.sum()), width):
         a, b = np.searchsorted(column, [low, low + width])
         marks = np.zeros((len(left) + len(right), width), np.float32)
@@ -162,6 +162,17 @@ def common(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     return total.astype(np.int64)
 
 
+def least_reachable(around: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of links, the first row that it reaches."""
+    root, new = np.arange(len(around)), np.ones(len(around), bool)
+    for i in range(len(around)):
+        reach = np.array([i]) if new[i] else []
+        while len(reach):
+            root[reach], new[reach] = i, False
+            reach = np.flatnonzero(around[reach].any(axis=0) & new)
+    return root
+
+
 def _verify(percent: int):
     def run(key: tuple, table: pa.Table) -> pa.Table:
         first, second = (k.as_py() for k in key[1:])
@@ -184,13 +195,7 @@ def _verify(percent: int):
             links[left] += linked @ copies[right]
             around = np.zeros((len(sets), len(sets)), bool)
             around[np.ix_(left, right)] = linked
-            around |= around.T
-            new = np.ones(len(sets), bool)
-            for i in range(len(sets)):
-                reach = np.array([i]) if new[i] else []
-                while len(reach):
-                    root[reach], new[reach] = i, False
-                    reach = np.flatnonzero(around[reach].any(axis=0) & new)
+            root = least_reachable(around | around.T)
         return pa.table({"print": table["print"], "root": table["print"].take(pa.array(root)), "links": links})
     return run
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forkcast.llm.components import components
+from forkcast.llm.jaccard_join import BLOCK, common, least_reachable
 from forkcast.llm.tables import stored
 from forkcast.llm.words import mix, row_pieces, shingles, text_bytes, word_hashes, word_spans
 
@@ -118,23 +119,52 @@ def _line_sets(n: int):
     return run
 
 
+def _verify(similarity: float):
+    """Links each line to the first one that it reaches among similar lines of its bucket."""
+    def run(key: tuple, table: pa.Table) -> pa.Table:
+        first, second = (k.as_py() for k in key[1:])
+        table = table.sort_by("key")
+        bucket, block, content = (np.asarray(table[c]) for c in ("key", "block", "content"))
+        sets = [np.asarray(x.values) for x in table["shingles"]]
+        size, root = np.array([len(x) for x in sets]), np.arange(len(sets))
+        edge = np.flatnonzero(np.diff(bucket, prepend=bucket[0] - 1, append=bucket[-1] + 1))
+        for a, b in zip(edge[:-1].tolist(), edge[1:].tolist()):
+            left, right = a + np.flatnonzero(block[a:b] == first), a + np.flatnonzero(block[a:b] == second)
+            if len(left) and len(right):
+                both = common([sets[i] for i in left], [sets[i] for i in right])
+                around = np.zeros((b - a, b - a), bool)
+                around[np.ix_(left - a, right - a)] = both >= similarity * (size[left][:, None] + size[right] - both)
+                root[a:b] = a + least_reachable(around | around.T)
+        linked = root != np.arange(len(sets))
+        return pa.table({"a": content[root[linked]], "b": content[linked]})
+    return run
+
+
 def similar_lines(docs: DataFrame, index: DataFrame, n: int, similarity: float) -> DataFrame:
-    """(a, b): content hashes of lines that collide in a band and are similar, linked through each band's ends."""
+    """(a, b): content hashes of lines that collide in a band and are similar.
+
+    All lines of a band's bucket are compared with each other, block against
+    block, and enough of the links are returned to connect whatever is connected.
+    """
     lines = index.where(F.size("keys") > 0)
-    keys = lines.select("content", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.min("content").alias("low"), F.max("content").alias("high")).where("low < high")
-    pairs = stored(keys.join(shared, "key").select("content", F.explode(F.array("low", "high")).alias("other"))
-                   .select(F.least("content", "other").alias("a"), F.greatest("content", "other").alias("b"))
-                   .where("a < b").distinct())
-    asked = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    places = (lines.join(asked, "content", "left_semi").groupBy("content").agg(F.min("doc_id").alias("doc_id"))
+    keys = lines.select("content", "keys").distinct().select("content", F.explode("keys").alias("key"))
+    buckets = keys.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"),
+                                      F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    members = stored(keys.join(buckets, "key"))
+    places = (lines.join(members.select("content").distinct(), "content", "left_semi")
+              .groupBy("content").agg(F.min("doc_id").alias("doc_id"))
               .groupBy("doc_id").agg(F.collect_list("content").alias("contents")))
     sets = stored(docs.join(places.hint("merge"), "doc_id").select("text", "contents")
                   .mapInArrow(_line_sets(n), "content long, shingles array<long>").dropDuplicates(["content"]))
-    both = (pairs.join(sets.select(F.col("content").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(sets.select(F.col("content").alias("b"), F.col("shingles").alias("right")), "b"))
-    common = F.size(F.array_intersect("left", "right"))
-    return both.where(common >= similarity * (F.size("left") + F.size("right") - common)).select("a", "b")
+    # Small buckets are bundled, so that a step of a task has about as much to do as with one block of a large one.
+    bundles = members.count() // (4 * BLOCK) + 1
+    blocks = (members.join(sets, "content")
+              .withColumn("bundle", F.when(F.col("blocks") > 1, F.col("key")).otherwise(F.pmod("key", F.lit(bundles))))
+              .withColumn("block", F.pmod(F.xxhash64("content"), "blocks").cast("int"))
+              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))))
+    return (blocks.select("key", "content", "shingles", "block", "bundle",
+                          F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"))
+            .groupBy("bundle", "one", "two").applyInArrow(_verify(similarity), "a long, b long"))
 
 
 def repeated_passages(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> DataFrame:

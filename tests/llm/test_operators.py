@@ -5,6 +5,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -112,6 +113,32 @@ def test_repeated_passages(docs, empty):
     assert paragraphs.repeated_passages(empty).count() == 0
 
 
+def test_every_similar_line_of_a_bucket_is_linked(spark, monkeypatch):
+    monkeypatch.setattr(paragraphs, "BLOCK", 8)
+    rng, rows = np.random.default_rng(11), []
+    for family in range(12):  # families share their first half, so their lines meet in buckets without being similar
+        line = [*prose(20, 60), *prose(30 + family, 30)]
+        for _ in range(8):
+            line = [*line]
+            line[60 + rng.integers(30)] = "changed"
+            rows.append(" ".join(line))
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    bands = paragraphs.tune_bands(0.8)
+    _, _, _, content, keys = paragraphs.paragraphs(pa.array(rows), 5, bands)
+    content, sets = content.view(np.int64)[:len(rows)].tolist(), []
+    for words in (plain_words(t) for t in rows):
+        sets.append({tuple(words[i:i + 5]) for i in range(len(words) - 4)})
+    links = [(content[i], content[j]) for i, a in enumerate(sets) for j, b in enumerate(sets)
+             if set(keys[i]) & set(keys[j]) and len(a & b) >= 0.8 * len(a | b)]
+    group = {c: c for c in content}
+    for _ in rows:
+        for a, b in links:
+            group[a] = min(group[a], group[b])
+    index = docs.mapInArrow(paragraphs._index(5, bands), "doc_id long, first int, end int, content long, keys array<long>")
+    got = {r.node: r.component for r in components(paragraphs.similar_lines(docs, index, 5, 0.8)).collect()}
+    assert len(set(group.values())) > 1 and {c: got.get(c, c) for c in content} == group
+
+
 def test_quality(spark, empty):
     rows = [(i, " ".join(prose(i, 30)) if i % 2 else " ".join(f"{w}###" for w in prose(i, 30)), "s", "x", "y")
             for i in range(400)] + [(900, None, "s", "x", "y"), (901, "", "s", "x", "y"), (None, "a b", "s", "x", "y")]
