@@ -9,6 +9,8 @@ from forkcast.functions.text import MISSING_SENTINELS, letter_tokens, strip_spac
 
 # Rates in [0, 1] are bucketed this finely to spread the cumulative count over many tasks.
 RATE_BUCKETS = 1024
+# Most rows may share the value 0, so its rows are dealt over this many parts.
+ZERO_PARTS = 256
 
 
 def share_at_or_below(df: DataFrame, group: str, value: str, out: str = "percentile") -> DataFrame:
@@ -27,7 +29,10 @@ def share_at_or_below(df: DataFrame, group: str, value: str, out: str = "percent
     wv = Window.partitionBy(group, "_b").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
     per_value = per_value.withColumn("_within", F.sum("_n").over(wv)).join(per_bucket, [group, "_b"])
     shares = per_value.select(group, value, ((F.col("_before") + F.col("_within")) / F.col("_total")).alias(out))
-    return df.join(shares, [group, value])
+    shares = shares.withColumn("_part", F.explode(F.sequence(
+        F.lit(0), F.when(F.col(value) == 0, F.lit(ZERO_PARTS - 1)).otherwise(F.lit(0)))))
+    part = F.when(F.col(value) == 0, F.pmod(F.xxhash64(*df.columns), F.lit(ZERO_PARTS))).otherwise(F.lit(0))
+    return df.withColumn("_part", part.cast("int")).join(shares, [group, value, "_part"]).drop("_part")
 
 
 def author_profiles(reviews: DataFrame, traits: DataFrame, categories: list[str], min_words: int = 100) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import pytest
 
+from forkcast.operators.ingest import not_stored
 from forkcast.plans import civic, corpus, geo, replies, reviews, scoring, sketches, text
 
 PLANS = [reviews.dedup_stored_reviews, reviews.latest_restaurants, scoring.zip_class_counts,
@@ -21,3 +22,14 @@ def test_plan_has_no_python_udf_or_cartesian_product(spark, sf001, plan):
 def test_scan_prunes_columns(spark, sf001):
     plan = reviews.review_timeline(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema" in plan
+
+
+def test_small_run_does_not_shuffle_the_history(spark, tmp_path):
+    keys = "'yelp' as source, cast(id as string) as review_id, 'r' as restaurant_id, timestamp_seconds(id) as time_stamp"
+    spark.range(5).selectExpr(*keys.split(", ")).write.parquet(str(tmp_path / "run"))
+    spark.range(3, 9).selectExpr(*keys.split(", ")).write.parquet(str(tmp_path / "history"))
+    run, history = (spark.read.parquet(str(tmp_path / name)) for name in ("run", "history"))
+    left = not_stored(run, history, written=True)
+    assert sorted(r.review_id for r in left.collect()) == ["0", "1", "2"]
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BroadcastHashJoin") >= 4 and "hashpartitioning" not in plan

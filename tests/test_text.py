@@ -2,8 +2,9 @@ import math
 import re
 
 import numpy as np
+import pytest
 
-from forkcast.operators import text as tx
+from forkcast.operators import similarity, text as tx
 from forkcast.operators.profiles import share_at_or_below
 from forkcast.operators.search import bm25_top_k
 from forkcast.operators.similarity import cosine_top_k, near_duplicates
@@ -100,7 +101,17 @@ def _shingles(t):
     return {" ".join(toks[i:i + 3]) for i in range(len(toks) - 2)}
 
 
-def test_near_duplicates_equal_brute_force(spark):
+def test_equal_documents_tie_in_search(spark):
+    text = "pasta soup grill bread wine salad pizza steak"
+    docs = spark.createDataFrame([(i, text) for i in range(40)] + [(40 + i, w) for i, w in enumerate(text.split())],
+                                 "doc_id long, text string").repartition(7)
+    found = bm25_top_k(docs, spark.createDataFrame([(1, text)], "item_id long, text string"), k=10).orderBy("rank").collect()
+    assert [r.doc_id for r in found] == list(range(10)) and len({r.score for r in found}) == 1
+
+
+@pytest.mark.parametrize("shared_rows", [similarity.SHARED_ROWS, 1])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, shared_rows):
+    monkeypatch.setattr(similarity, "SHARED_ROWS", shared_rows)  # 1 deals every shared shingle over several groups
     texts = [("a", "the food was great and the service was slow"), ("b", "The food was great, and the service was slow!"),
              ("c", "the food was great and the service was slow today"), ("d", "completely different words here"),
              ("e", "ok"), ("f", "OK"), ("g", "the food was great and the service was fast")]
