@@ -30,11 +30,11 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document, the one with the smallest doc_id, of each group of near copies.
 
-    Near copies share 90 % of their five-word shingles.
+    Near copies share 80 % of their five-word shingles.
     Rows that repeat both doc_id and text are one document.  Rows without doc_id stay
     only where no other document of their group has one.
     """
-    kept = (jaccard_join.jaccard_components(docs, n=5, percent=90)
+    kept = (jaccard_join.jaccard_components(docs, n=5, percent=80)
             .where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("id")).distinct())
     return (docs.join(kept, docs["doc_id"].eqNullSafe(kept["id"]), "left_semi")
             .dropDuplicates(["doc_id", "text"]).select(docs.columns))

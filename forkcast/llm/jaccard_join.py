@@ -6,6 +6,10 @@ shingles must agree in one of ``e + 1`` segments, or differ by one shingle in
 one of half as many; ``allocate`` picks the cheaper mix.  Sets that share a
 segment key form candidate clusters, and every pair of a cluster is verified
 on its full shingle sets, block against block.
+
+At lower similarities segments are so short that common passages would join
+most documents into one cluster.  There, the keys are a set's rarest shingles:
+two similar sets share one of those, and rare ones seldom stem from a passage.
 """
 
 from __future__ import annotations
@@ -26,6 +30,8 @@ from forkcast.llm.words import distinct, mix, row_pieces, shingles, word_hashes
 
 BLOCK = 256  # distinct sets of a cluster compared with each other in one task step
 SHORT = 1  # a segment of so few shingles says little about a document, so it is left out of the index
+RAREST = 90  # below this percentage, the rarest shingles are the keys
+BUCKET = 8_000_000  # shingles that one task counts
 
 
 def allocate(size: int, errors: int) -> tuple[int, int]:
@@ -111,7 +117,8 @@ def _binary(rows: np.ndarray) -> pa.Array:
         pa.binary(16), len(rows), [None, pa.py_buffer(np.ascontiguousarray(rows))]).cast(pa.binary())
 
 
-def _index(n: int, percent: int):
+def _index(n: int, percent: int | None):
+    """Size and fingerprint of each row's set, and its index keys unless ``percent`` is None."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
@@ -119,7 +126,7 @@ def _index(n: int, percent: int):
                 values, rows, prints = shingle_sets(piece["text"], n)
                 keys = []
                 for k, node in enumerate(prints[:, 0].tolist()):
-                    new = rows[k + 1] > rows[k] and node not in seen
+                    new = percent is not None and rows[k + 1] > rows[k] and node not in seen
                     keys.append(segment_keys(values[rows[k]:rows[k + 1]], percent) if new else np.zeros(0, np.uint64))
                     seen.add(node)
                 if len(seen) > 1_000_000:
@@ -132,6 +139,85 @@ def _index(n: int, percent: int):
     return run
 
 
+def _dealt(n: int, buckets: int):
+    """The shingles of each piece of the documents by ranges of their hash, with the document's place in the piece."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            for piece in row_pieces(batch, "text"):
+                for at in range(0, len(piece), 1 << 16):
+                    values, rows, prints = shingle_sets(piece["text"].slice(at, 1 << 16), n)
+                    size, new = np.diff(rows), np.zeros(len(prints), bool)
+                    for k, node in enumerate(prints[:, 0].tolist()):
+                        new[k] = size[k] > 0 and node not in seen
+                        seen.add(node)
+                    if len(seen) > 1_000_000:
+                        seen.clear()
+                    if not new.any():
+                        continue
+                    values, size, nodes = values[np.repeat(new, size)], size[new], prints[new, 0]
+                    bucket = ((values >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(
+                        np.min_scalar_type(buckets))
+                    order = np.argsort(bucket, kind="stable")
+                    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+                    places = np.repeat(np.arange(len(size), dtype=np.uint16), size)[order]
+                    hashes = values.astype(np.uint32)[order]
+                    about = np.stack([nodes.view(np.int64), size], axis=1).tobytes()
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array(np.full(buckets, nodes.sum(dtype=np.uint64).view(np.int64))),
+                        pa.array(np.arange(buckets, dtype=np.int32)),
+                        pa.array([about, *[None] * (buckets - 1)], pa.binary()),
+                        pa.array([hashes[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary()),
+                        pa.array([places[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())],
+                        ["piece", "bucket", "about", "hashes", "places"])
+    return run
+
+
+def _shared(table: pa.Table) -> pa.Table:
+    """Of the pieces' shingles in one bucket, those that stand in more than one set, and in how many."""
+    hashes = [np.frombuffer(x, np.uint32) for x in table["hashes"].to_pylist()]
+    _, which, counts = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
+    often = np.split(np.minimum(counts, 65535).astype(np.uint16)[which], np.cumsum([len(x) for x in hashes])[:-1])
+    places = [np.frombuffer(x, np.uint16) for x in table["places"].to_pylist()]
+    out = table.select(["piece", "bucket", "about"])
+    for name, parts in (("hashes", hashes), ("places", places), ("often", often)):
+        out = out.append_column(name, pa.array([x[k > 1].tobytes() for x, k in zip(parts, often)], pa.binary()))
+    return out
+
+
+def _rarest(percent: int):
+    """The keys of the sets of one piece.
+
+    A set of ``n`` shingles shares at least ``percent`` / 100 of them with a similar one, so one of its
+    ``n`` - that + 1 rarest.  Those that no other set has come first and need no key.
+    """
+    def run(table: pa.Table) -> pa.Table:
+        about = np.frombuffer(next(x for x in table["about"].to_pylist() if x), np.int64).reshape(-1, 2)
+        hashes, places, often = (np.frombuffer(b"".join(table[name].to_pylist()), kind) for name, kind in (
+            ("hashes", np.uint32), ("places", np.uint16), ("often", np.uint16)))
+        sizes = [len(x) // 4 for x in table["hashes"].to_pylist()]
+        keys = np.repeat(np.asarray(table["bucket"], np.int64) << 32, sizes) | hashes.astype(np.int64)
+        order = np.lexsort((keys, often, places))
+        keys, places = keys[order], places[order]
+        found = np.bincount(places, minlength=len(about))
+        wanted = found + 1 + -percent * about[:, 1] // 100
+        kept = np.arange(len(places)) - (np.cumsum(found) - found)[places] < wanted[places]
+        return pa.table({"node": about[places[kept], 0], "key": keys[kept]})
+    return run
+
+
+def rarest_keys(docs: DataFrame, total: int, n: int, percent: int) -> DataFrame:
+    """(node, key) for each set of ``docs`` that may link; ``total`` is about the number of shingles.
+
+    Shingles are told apart by 32 bits within their bucket, so a chance match may only add a candidate.
+    """
+    return (docs.mapInArrow(_dealt(n, max(32, total // BUCKET + 1)),
+                            "piece long, bucket int, about binary, hashes binary, places binary")
+            .groupBy("bucket").applyInArrow(
+                _shared, "piece long, bucket int, about binary, hashes binary, places binary, often binary")
+            .groupBy("piece").applyInArrow(_rarest(percent), "node long, key long"))
+
+
 def _candidate_sets(n: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -212,10 +298,12 @@ def jaccard_components(docs: DataFrame, n: int = 3, percent: int = 90) -> DataFr
     is kept and never the smallest; only a component of such rows has NULL.
     """
     docs = docs.select("doc_id", "text")
-    index = stored(docs.mapInArrow(
-        _index(n, percent), "doc_id long, n_shingles long, print binary, node long, keys array<long>"))
-
-    keys = index.select("node", F.explode("keys").alias("key"))
+    index = stored(docs.mapInArrow(_index(n, None if percent < RAREST else percent),
+                                   "doc_id long, n_shingles long, print binary, node long, keys array<long>"))
+    if percent < RAREST:
+        keys = stored(rarest_keys(docs, index.agg(F.sum("n_shingles")).first()[0] or 0, n, percent))
+    else:
+        keys = index.select("node", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.min("node").alias("first"), F.max("node").alias("last")).where("first < last")
     clusters = components(keys.join(shared, "key").select(F.col("first").alias("a"), F.col("node").alias("b")))
 

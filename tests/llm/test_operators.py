@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from forkcast.llm import (bpe, decontaminate, jaccard_join, jobs, licenses, lines, paragraphs, quality, token_counts, top_k,
                           urls)
 from forkcast.llm.components import components
@@ -49,10 +50,11 @@ def test_components(spark):
     assert got == {**{n: 2 for n in (2, 3, 4, 5, 10, 11, 12)}, 8: 8, 9: 8}
 
 
-def test_jaccard_components(docs, texts, empty):
-    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} or ({tuple(w)} if w else set())
+@pytest.mark.parametrize("n, percent", [(3, 90), (5, 80)])
+def test_jaccard_components(docs, texts, empty, n, percent):
+    sets = [{tuple(w[i:i + n]) for i in range(len(w) - n + 1)} or ({tuple(w)} if w else set())
             for w in (plain_words(t) for _, t in texts)]
-    linked = [[bool(a) and i != j and 100 * len(a & b) >= 90 * len(a | b) for j, b in enumerate(sets)]
+    linked = [[bool(a) and i != j and 100 * len(a & b) >= percent * len(a | b) for j, b in enumerate(sets)]
               for i, a in enumerate(sets)]
     group = list(range(len(sets)))
     for _ in sets:
@@ -61,9 +63,20 @@ def test_jaccard_components(docs, texts, empty):
     for i, (doc_id, _) in enumerate(texts):
         ids = [texts[j][0] for j in range(len(sets)) if group[j] == group[i] and texts[j][0] is not None]
         expected.append((doc_id, len(sets[i]), min(ids, default=None), sum(linked[i])))
-    got = [tuple(r) for r in jaccard_join.jaccard_components(docs).collect()]
+    got = [tuple(r) for r in jaccard_join.jaccard_components(docs, n, percent).collect()]
     assert sorted(got, key=str) == sorted(expected, key=str)
-    assert jaccard_join.jaccard_components(empty).count() == 0
+    assert jaccard_join.jaccard_components(empty, n, percent).count() == 0
+
+
+def test_near_copies_from_four_fifths(spark):
+    def changed(words, count):
+        return [f"new{i}" if i % 20 == 10 and i < 20 * count else w for i, w in enumerate(words)]
+    one, two, passage = prose(20, 200), prose(21, 200), prose(22, 100)
+    # Each changed word replaces five of 196 shingles: four leave a similarity of 0.81, five one of 0.77.
+    rows = [one, changed(one, 4), two, changed(two, 5), *([*passage, *prose(30 + i, 60)] for i in range(20))]
+    docs = spark.createDataFrame([(i, " ".join(words), "s", "x", "y") for i, words in enumerate(rows)], SCHEMA)
+    kept = {r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()}
+    assert kept == set(range(len(rows))) - {1}
 
 
 def test_nearest(spark, monkeypatch):
