@@ -1,6 +1,6 @@
 """License statements in texts: ordered signature rules behind a keyword gate.
 
-A text without any gate word costs one scan.  In the others, the words around
+A text without any naming word costs one scan.  In the others, the words around
 each license name are matched against the patterns of that name only.  A
 match that lies within another of at least its priority is suppressed.
 """
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from forkcast.functions.text import bind
 
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-GATE = (r"(?i)licen[sc]|copyleft|copyright|public domain|gpl|cc[^0-9A-Za-z]+(by|0|zero)")
 BEFORE, AFTER = 9, 12  # words around a license name that a pattern may reach
 
 # Phrases whose every place is reported, and their labels.
@@ -60,6 +59,8 @@ NAMES = [
     ("wtfpl", "wtfpl", r"wtfpl"),
     ("zlib", "zlib", r"zlib( libpng)?"),
 ]
+# Every rule needs its naming word, and each of PHRASES holds one.
+GATE = f"(?<!{WORD[:-1]})(?i:{'|'.join(sorted({word for _, word, _ in NAMES}))})(?!{WORD[:-1]})"
 # Priority (2 is the surest) and the words in which a name counts as a statement; {} stands for the name.
 FORMS = [
     (2, r"licen[sc]ed( to you)? under( the| an?)?( terms of the)? {}( licen[sc]e)?"),

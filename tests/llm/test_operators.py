@@ -214,6 +214,18 @@ def test_licenses(spark, empty):
     assert licenses.license_labels(empty).count() == 0
 
 
+def test_licenses_by_name_alone(spark):
+    # Made-up statements without the word license.
+    rows = {"released under MIT": "mit", "available under CC0 1.0": "cc0", "published under the WTFPL": "wtfpl",
+            "distributed under the Mozilla Public 2.0 terms": "mpl-2", "under a Creative Commons Attribution 4.0": "cc-by",
+            "they commit under summit": ""}
+    got = licenses.license_labels(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert {list(rows)[r.doc_id]: r.labels for r in got} == rows
+    assert all((r.score > 0) == (r.labels != "") for r in got)
+    names = {word for _, word, _ in licenses.NAMES}
+    assert all(names & set(phrase.split()) for phrase in licenses.PHRASES)
+
+
 def test_jobs_keep_every_document(spark, odd_dir):
     ids = sorted((r.doc_id or 0) for r in spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id").collect())
     for job in (jobs.document_classes, jobs.document_quality, jobs.licensed_documents, jobs.tokenized_documents,
