@@ -9,7 +9,6 @@ array, and numpy merges one pair in each of them at a time.
 from __future__ import annotations
 
 import json
-import unicodedata
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import islice
@@ -19,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from forkcast.llm.words import row_pieces
 
@@ -88,6 +88,8 @@ class WordEncoder:
             raise ValueError(f"{path}: only lower-casing byte-level BPE with word ends and no decoder is supported")
         vocab, end = model["vocab"], model["end_of_word_suffix"]
         self.split = regex.compile(steps[0]["pattern"]["Regex"])
+        library = Tokenizer.from_file(path)
+        self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer[0]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self.marks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
         size = max([*vocab.values(), *self.special.values()]) + 1
@@ -161,13 +163,23 @@ class WordEncoder:
         kept = np.concatenate([[0], np.cumsum(symbols >= 0)])
         return symbols[symbols >= 0], kept[ends] - kept[ends - size]
 
+    def _split(self, runs: list[str]) -> list[list[str]]:
+        """The words, digits and signs of each run, by the normalizer and the Unicode version of the library."""
+        found: list[list[str]] = [[]]
+        done = 0
+        for piece, (start, end) in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(" ".join(runs))):
+            if start > done:  # only the space between two runs belongs to no piece
+                found.append([])
+            found[-1].append(piece)
+            done = end
+        return found
+
     def _encode_runs(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The same for runs of text without white space, which hold words, digits and signs."""
         words, counts = [], []
+        beyond_ascii = iter(self._split([run for run in runs if not run.isascii()]))
         for run in runs:
-            if not run.isascii():
-                run = unicodedata.normalize("NFC", run).replace("Σ", "σ")  # no special form at a word's end
-            found = self.split.findall(run.lower())
+            found = self.split.findall(run.lower()) if run.isascii() else next(beyond_ascii)
             words += found
             counts.append(len(found))
         ids, ends = self.words.ids(words)

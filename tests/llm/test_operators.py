@@ -189,6 +189,17 @@ def test_bpe_equals_the_tokenizers_library(spark):
         assert r.ids == ids and r.decoded == library.decode(ids, skip_special_tokens=False)
 
 
+def test_bpe_splits_every_code_point_like_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER)
+    encoder, library = bpe.WordEncoder(path), Tokenizer.from_file(path)
+    points = [chr(c) for c in range(1, 0x20000) if not 0xD800 <= c < 0xE000]
+    for few in (points[i:i + 10_000] for i in range(0, len(points), 10_000)):
+        texts = [f"a{c}b É{c} {c}1" for c in few]
+        ids, rows = encoder.encode(texts)
+        for k, found in enumerate(library.encode_batch_fast(texts, add_special_tokens=False)):
+            assert found.ids == ids[rows[k]:rows[k + 1]].tolist(), hex(ord(few[k]))
+
+
 def test_token_counts(spark, tmp_path):
     files = {"a": [5, 6, 0, 0, 7, 0], "b": [1, 2, 3, 4, 5, 6, 7, 8, 9], "c": [], "d": [0], "e": [1, 0, 2]}
     for name, ids in files.items():
