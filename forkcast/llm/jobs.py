@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.llm import bpe, decontaminate, jaccard_join, licenses, lines, paragraphs, quality, top_k, urls
+from forkcast.llm import bpe, decontaminate, jaccard_join, licenses, lines, packing, paragraphs, quality, top_k, urls
 from forkcast.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+SEQUENCE = 2048  # tokens of a packed training sequence
 GOOD = 0.7  # score from which a text counts as good
 URL_RULES = [
     urls.Rule("org", "/", "allow"),
@@ -82,3 +83,13 @@ def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
 def licensed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """License statements of every document."""
     return licenses.license_labels(read_table(spark, folder, "documents"))
+
+
+def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
+    """The place of every document's tokens in as few sequences of 2048 tokens as best fit needs.
+
+    ``tokenizer`` is as for ``tokenized_documents``.
+    """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    pieces = packing.token_pieces(read_table(spark, folder, "documents"), tokenizer, SEQUENCE)
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE)
