@@ -28,7 +28,7 @@ SEPARATORS = "\x1c\x1d\x1e\x1f"  # Python splits at these, the tokenizer does no
 NONE = np.int64(1) << 62
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """The printable character that stands for each byte in a byte-level vocabulary."""
     plain = {*range(33, 127), *range(161, 173), *range(174, 256)}
     spare = iter(range(256, 512))
@@ -43,7 +43,7 @@ class _Codes(dict):
         return code
 
 
-class _Memory:
+class Memory:
     """Remembers the ids of strings; ``learn`` gives those of new ones: all ids in order, and each one's count."""
 
     def __init__(self, learn: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], first: dict[str, int]):
@@ -97,7 +97,7 @@ class WordEncoder:
         for token, i in [*vocab.items(), *self.special.items()]:
             names[i] = token
         self.names = pa.array(names)
-        letters = _byte_characters()
+        letters = byte_characters()
         self.inner = np.array([vocab[c] for c in letters])
         self.last = np.array([vocab[c + end] for c in letters])
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
@@ -105,8 +105,8 @@ class WordEncoder:
         self.ranks = np.argsort(pairs, kind="stable")
         self.pairs = pairs[self.ranks]
         self.merged = np.array([vocab[a + b] for a, b in merges])
-        self.words = _Memory(self._encode_words, {})
-        self.runs = _Memory(self._encode_runs, self.special)
+        self.words = Memory(self._encode_words, {})
+        self.runs = Memory(self._encode_runs, self.special)
 
     def _keys(self, left: np.ndarray, right: np.ndarray, at: np.ndarray, width: int) -> np.ndarray:
         """Rank and position of each pair as one number; NONE where no merge joins it (or a side is missing, -1)."""

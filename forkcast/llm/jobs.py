@@ -7,10 +7,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.llm import bpe, decontaminate, jaccard_join, licenses, lines, packing, paragraphs, quality, top_k, urls
+from forkcast.llm import bpe, decontaminate, jaccard_join, licenses, lines, packing, pair_counts, paragraphs, quality, top_k, urls
 from forkcast.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SEQUENCE = 2048  # tokens of a packed training sequence
 GOOD = 0.7  # score from which a text counts as good
 URL_RULES = [
@@ -93,3 +94,14 @@ def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = N
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
     pieces = packing.token_pieces(read_table(spark, folder, "documents"), tokenizer, SEQUENCE)
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE)
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How a byte-level and a sentencepiece tokenizer align on every document, with a digest of the groups.
+
+    ``tokenizers`` is the folder of both files, by default the one TOKENIZER_DIR names.
+    """
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    aligned = pair_counts.aligned_documents(read_table(spark, folder, "documents"), os.path.join(tokenizers, BYTE_TOKENIZER),
+                                            os.path.join(tokenizers, PIECE_TOKENIZER))
+    return aligned.withColumn("groups_sha256", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))).drop("groups")
