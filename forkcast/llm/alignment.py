@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -16,35 +17,33 @@ from tokenizers import Tokenizer
 from forkcast.llm.bpe import Memory, byte_characters
 
 LINKS = 1 << 21  # links that are listed at a time
-SPACES = r"\t-\r \x85\xa0  -     　"  # white space of the Unicode standard
+JOINED = 256  # pieces that a tokenizer reads as one text
+SPACES = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"  # white space of the Unicode standard
+MARK = "▁"  # how sentencepiece writes a space
 
 
 class Side:
-    """One tokenizer: ids of texts, a remembered piece of text at a time, and the bytes that each id stands for."""
+    """One tokenizer: its ids for some texts in one row, and the bytes that each id stands for."""
 
-    def __init__(self, pieces: str, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes]):
-        self.pieces, self.encode_pieces, self.tokens = re.compile(pieces), encode, tokens
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], tokens: list[bytes]):
+        self.encode, self.count = encode, len(tokens)
         self.size = np.array([len(t) for t in tokens])
-        self.memory = Memory(self._learn, {})
+        self.start = np.cumsum(self.size) - self.size
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
 
-    def _learn(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all pieces, and how many each has.  A piece whose tokens are other bytes than its own has the one id -1."""
-        found = [ids if b"".join([self.tokens[i] for i in ids]) == piece.encode("utf-8", "replace") else [-1]
-                 for piece, ids in zip(pieces, self.encode_pieces(pieces))]
-        return np.array([i for ids in found for i in ids], np.int64), np.array([len(ids) for ids in found])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts in order, and the texts' offsets into them."""
-        pieces, counts = [], [0]
-        for text in texts:
-            pieces += self.pieces.findall(text)
-            counts.append(len(pieces))
-        ids, ends = self.memory.ids(pieces)
-        return ids, ends[counts]
+    def ids(self, texts: list[str], ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, and how many end in each stretch of bytes up to ``ends``."""
+        ids = np.fromiter(chain.from_iterable(self.encode(texts)), np.int64)
+        size = self.size[ids]
+        done = np.cumsum(size)
+        spelled = self.bytes[np.arange(size.sum()) + np.repeat(self.start[ids] - done + size, size)]
+        if spelled.tobytes() != "".join(texts).encode():
+            raise ValueError("only tokenizers that keep every byte of a text are supported")
+        return ids, np.diff(np.searchsorted(done, ends, "right"), prepend=0)
 
 
 def byte_side(path: str) -> Side:
-    """A byte-level BPE file of the ``tokenizers`` library.  No token reaches across the start of a word's space."""
+    """A byte-level BPE file of the ``tokenizers`` library.  Special tokens in a text are ordinary text."""
     with open(path, encoding="utf-8") as file:
         spec = json.load(file)
     steps = spec["pre_tokenizer"]
@@ -56,54 +55,76 @@ def byte_side(path: str) -> Side:
     tokens = [b""] * library.get_vocab_size()
     for token, i in library.get_vocab().items():
         tokens[i] = bytes(value[c] for c in token) if all(c in value for c in token) else b""
-    word = f"[^{SPACES}]"
-    return Side(f" ?{word}+|[{SPACES}]+(?!{word})|[{SPACES}]+",
-                lambda pieces: [e.ids for e in library.encode_batch(pieces, add_special_tokens=False)], tokens)
+    return Side(lambda texts: (e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)), tokens)
 
 
 def piece_side(path: str) -> Side:
-    """A sentencepiece BPE model with byte fallback.  Its pieces have spaces only in front, and no line feeds."""
+    """A sentencepiece BPE model with byte fallback, whose pieces have white space in front only, but for carriage returns."""
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     names = [library.id_to_piece(i) for i in range(library.get_piece_size())]
-    if any("▁" in name.lstrip("▁") or "\n" in name for name in names):
+    if any(re.search(f".[{SPACES}{MARK}]", name.lstrip(MARK).replace("\r", "")) for name in names):
         raise ValueError(f"{path}: pieces with a space behind a letter are not supported")
     tokens = [bytes([int(name[3:5], 16)]) if library.is_byte(i) else
-              b"" if library.is_control(i) or library.is_unknown(i) else name.replace("▁", " ").encode()
+              b"" if library.is_control(i) or library.is_unknown(i) else name.replace(MARK, " ").encode()
               for i, name in enumerate(names)]
+    # Behind a line feed no space is added, and the feed and the space before it are two tokens.
+    return Side(lambda texts: (ids[2:] for ids in library.encode(["\n" + text for text in texts], num_threads=1)), tokens)
+
 
-    def encode(pieces: list[str]) -> list[list[int]]:
-        # Behind a line feed no space is added, and the feed and the space before it are two tokens.
-        return [ids[2:] for ids in library.encode(["\n" + piece for piece in pieces], num_threads=1)]
-    return Side(" +[^ \n]*|[^ \n]+|\n", encode, tokens)
+class Pair:
+    """Two tokenizers that read the same texts.  Neither joins a letter and white space behind it, but for carriage returns.
+
+    So texts are cut before white space, and the ids of each piece are remembered:
+    those of the first tokenizer, then those of the second, moved behind the first's vocabulary.
+    """
+
+    def __init__(self, first: str, second: str):
+        self.sides = byte_side(first), piece_side(second)
+        self.pieces = re.compile(f"[{SPACES}]*[^{SPACES}]+(?:\\r[{SPACES}]*[^{SPACES}]*)*|[{SPACES}]+")
+        self.memory = Memory(self._learn, {})
+
+    def _learn(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all pieces, and how many each has."""
+        # White space at a text's end is encoded at the end of a joined text, too.
+        cuts = [0, *(i for i, piece in enumerate(pieces, 1) if i % JOINED == 0 or piece[-1].isspace()), len(pieces)]
+        texts = ["".join(pieces[a:b]) for a, b in pairwise(cuts) if a < b]
+        ends = np.cumsum(np.fromiter((len(piece.encode()) for piece in pieces), np.int64, len(pieces)))
+        (one, ones), (two, twos) = (side.ids(texts, ends) for side in self.sides)
+        ids = np.empty(len(one) + len(two), np.int64)
+        ids[np.arange(len(one)) + np.repeat(np.cumsum(twos) - twos, ones)] = one
+        ids[np.arange(len(two)) + np.repeat(np.cumsum(ones), twos)] = two + self.sides[0].count
+        return ids, ones + twos
+
+    def encode(self, texts: list[str | None]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """For each tokenizer, the ids of all texts in order and the number of each id's text.
+
+        Each text is read with a space in front.  NULL and empty texts have no tokens,
+        nor have texts with the mark that sentencepiece gives back as a space.
+        """
+        pieces, counts = [], [0]
+        for text in texts:
+            if text and MARK not in text:
+                pieces += self.pieces.findall(" " + text)
+            counts.append(len(pieces))
+        ids, ends = self.memory.ids(pieces)
+        text = np.repeat(np.arange(len(texts)), np.diff(ends[counts]))
+        second = ids >= self.sides[0].count
+        return [(ids[~second].astype(np.int64), text[~second]), (ids[second].astype(np.int64) - self.sides[0].count, text[second])]
 
 
 @lru_cache(maxsize=1)
-def sides(first: str, second: str) -> tuple[Side, Side]:
+def tokenizer_pair(first: str, second: str) -> Pair:
     """Both tokenizers, built once in each Python worker."""
-    return byte_side(first), piece_side(second)
+    return Pair(first, second)
 
 
 class Aligned:
-    """The tokens of some texts under both tokenizers, cut into groups where both end at the same byte.
-
-    Each text is read with a space in front.  NULL and empty texts have no
-    tokens, nor have texts that one of the tokenizers does not give back byte for byte.
-    """
+    """The tokens of ``count`` texts under both tokenizers, cut into groups where both end at the same byte."""
 
-    def __init__(self, texts: list[str | None], first: Side, second: Side):
-        self.count = len(texts)
-        read = [" " + text if text else "" for text in texts]
-        encoded = [side.encode(read) for side in (first, second)]
-        good = np.ones(self.count, bool)
-        for ids, rows in encoded:
-            good[np.searchsorted(rows, np.flatnonzero(ids < 0), "right") - 1] = False
-        self.ids, self.doc, ends = [], [], []
-        for side, (ids, rows) in zip((first, second), encoded):
-            doc = np.repeat(np.arange(self.count), np.diff(rows))
-            ids, doc = ids[good[doc]].astype(np.int64), doc[good[doc]]
-            self.ids.append(ids)
-            self.doc.append(doc)
-            ends.append(np.cumsum(side.size[ids]))
+    def __init__(self, encoded: list[tuple[np.ndarray, np.ndarray]], count: int, pair: Pair):
+        self.count = count
+        self.ids, self.doc = ([found[i] for found in encoded] for i in (0, 1))
+        ends = [np.cumsum(side.size[ids]) for side, ids in zip(pair.sides, self.ids)]
         total = int(ends[0][-1]) + 1 if len(ends[0]) else 0
         self.last, self.group = [], []
         for own, other in (ends, ends[::-1]):

@@ -1,6 +1,6 @@
 """Counts over the whole corpus which tokens of two tokenizers stand for the same bytes.
 
-A first pass finds the linked pairs of token ids.  Every pair gets a slot of a
+The documents are encoded once, and a first pass finds the linked pairs of token ids.  Every pair gets a slot of a
 minimal perfect hash, and the tasks' counts are summed in a tree as dense
 vectors over the slots.  A second pass aligns the documents again and looks
 the counts up.  The hash is cut into segments that lie in the shared folder.
@@ -15,13 +15,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forkcast.llm import perfect_hash
-from forkcast.llm.alignment import Aligned, sides
+from forkcast.llm.alignment import Aligned, Pair, tokenizer_pair
 from forkcast.llm.tables import stored
 from forkcast.llm.words import row_pieces
 from forkcast.session import checkpoint_root, new_attempt
@@ -41,25 +42,48 @@ def _summed(pairs: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return pairs[first], np.add.reduceat(docs, first) if len(first) else docs
 
 
+def _tokens(first: str, second: str):
+    """Arrow function: (doc_id, a, b), the ids of every text under both tokenizers as 32-bit numbers."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tokenizers = tokenizer_pair(first, second)
+        for batch in batches:
+            for some in row_pieces(batch, "text", 1 << 20):
+                columns = [some["doc_id"]]
+                for ids, doc in tokenizers.encode(some["text"].to_pylist()):
+                    ends = 4 * np.searchsorted(doc, np.arange(len(some) + 1)).astype(np.int32)
+                    columns.append(pa.Array.from_buffers(
+                        pa.binary(), len(some), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))]))
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "a", "b"])
+    return run
+
+
+def _aligned(batches: Iterator[pa.RecordBatch], tokenizers: Pair) -> Iterator[tuple[pa.RecordBatch, Aligned]]:
+    """Some rows of tokens at a time, with their alignment."""
+    for batch in batches:
+        for some in row_pieces(batch, "a", 1 << 20):
+            encoded = [(np.frombuffer(b"".join(some[side].to_pylist()), "<u4").astype(np.int64),
+                        np.repeat(np.arange(len(some)), np.asarray(pc.binary_length(some[side])) // 4)) for side in ("a", "b")]
+            yield some, Aligned(encoded, len(some), tokenizers)
+
+
 def _documents_of_pairs(first: str, second: str):
-    """Arrow function: (task, pair, docs), how many of a task's texts link each pair."""
+    """Arrow function: (task, pair, docs), how many of a task's documents link each pair."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one, two = sides(first, second)
+        tokenizers = tokenizer_pair(first, second)
+        width = tokenizers.sides[1].count
         task = TaskContext.get().partitionId()
 
         def rows(pairs: np.ndarray, docs: np.ndarray) -> pa.RecordBatch:
             return pa.RecordBatch.from_arrays([pa.array(np.full(len(pairs), task)), pa.array(pairs), pa.array(docs)],
                                               ["task", "pair", "docs"])
         pairs, docs = np.zeros((2, 0), np.int64)
-        for batch in batches:
-            for some in row_pieces(batch, "text", 1 << 20):
-                aligned = Aligned(some["text"].to_pylist(), one, two)
-                linked = [np.unique(pair * aligned.count + doc) for doc, pair, _ in aligned.links(len(two.tokens))]
-                found = np.unique(np.concatenate([np.zeros(0, np.int64), *linked])) // aligned.count
-                pairs, docs = _summed(np.concatenate([pairs, found]), np.concatenate([docs, np.ones_like(found)]))
-                if len(pairs) > HELD:
-                    yield rows(pairs, docs)
-                    pairs, docs = np.zeros((2, 0), np.int64)
+        for _, aligned in _aligned(batches, tokenizers):
+            linked = [np.unique(pair * aligned.count + doc) for doc, pair, _ in aligned.links(width)]
+            found = np.unique(np.concatenate([np.zeros(0, np.int64), *linked])) // aligned.count
+            pairs, docs = _summed(np.concatenate([pairs, found]), np.concatenate([docs, np.ones_like(found)]))
+            if len(pairs) > HELD:
+                yield rows(pairs, docs)
+                pairs, docs = np.zeros((2, 0), np.int64)
         yield rows(pairs, docs)
     return run
 
@@ -105,10 +129,10 @@ def _add(key: tuple, table: pa.Table) -> pa.Table:
     return pa.table({"segment": [key[0].as_py()], "part": [key[1].as_py()], "counts": [total.tobytes()]})
 
 
-def count_pairs(docs: DataFrame, first: str, second: str) -> tuple[str, int]:
+def count_pairs(tokens: DataFrame, first: str, second: str) -> tuple[str, int]:
     """Stores how many documents link each pair of ids; returns the folder and its number of segments."""
-    spark = docs.sparkSession
-    partial = stored(docs.select("text").mapInArrow(_documents_of_pairs(first, second), "task long, pair long, docs long"))
+    spark = tokens.sparkSession
+    partial = stored(tokens.mapInArrow(_documents_of_pairs(first, second), "task long, pair long, docs long"))
     found, tasks = partial.agg(F.approx_count_distinct("pair"), F.coalesce(F.max("task") + 1, F.lit(0))).first()
     segments = found // SEGMENT_PAIRS + 1
     segment = (F.col("pair") % segments).alias("segment")
@@ -153,8 +177,9 @@ def aligned_documents(docs: DataFrame, first: str, second: str) -> DataFrame:
     NULL and empty texts, and texts that a tokenizer does not give back byte for
     byte, have no tokens.  Repeated rows are documents of their own.
     """
-    folder, segments = count_pairs(docs, first, second)
-    width = len(sides(first, second)[1].tokens)
+    tokens = stored(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_tokens(first, second), "doc_id long, a binary, b binary"))
+    folder, segments = count_pairs(tokens, first, second)
+    width = tokenizer_pair(first, second).sides[1].count
     counted = docs.sparkSession.read.schema(f"{HASH}, counts binary, segment long").parquet(folder)
     # No longer than the first vocabulary.
     highest = dict(counted.select("pairs", "counts").mapInArrow(_highest(width), "first long, most long")
@@ -171,22 +196,20 @@ def aligned_documents(docs: DataFrame, first: str, second: str) -> DataFrame:
         return counts[which]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        one, two = sides(first, second)
-        ids = max(len(one.tokens), len(two.tokens))
+        tokenizers = tokenizer_pair(first, second)
+        ids = max(side.count for side in tokenizers.sides)
         names = pa.array([f"{i}{sign}" for sign in (",", "|", ";", "") for i in range(ids)])
-        for batch in batches:
-            for some in row_pieces(batch, "text", 1 << 20):
-                aligned = Aligned(some["text"].to_pylist(), one, two)
-                links, best, total = np.zeros((3, aligned.count), np.int64)
-                for doc, pair, times in aligned.links(width):
-                    count = count_of(pair)
-                    links += aligned.per_doc(doc, times)
-                    best += aligned.per_doc(doc, times * (count == most[pair // width]))
-                    total += aligned.per_doc(doc, times * count)
-                yield pa.RecordBatch.from_arrays(
-                    [some["doc_id"], *map(pa.array, (aligned.per_doc(aligned.doc[0]), aligned.per_doc(aligned.doc[1]),
-                                                     aligned.per_doc(aligned.doc_of_group), links, best, total)),
-                     aligned.groups(names, ids)],
-                    ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        for some, aligned in _aligned(batches, tokenizers):
+            links, best, total = np.zeros((3, aligned.count), np.int64)
+            for doc, pair, times in aligned.links(width):
+                count = count_of(pair)
+                links += aligned.per_doc(doc, times)
+                best += aligned.per_doc(doc, times * (count == most[pair // width]))
+                total += aligned.per_doc(doc, times * count)
+            yield pa.RecordBatch.from_arrays(
+                [some["doc_id"], *map(pa.array, (aligned.per_doc(aligned.doc[0]), aligned.per_doc(aligned.doc[1]),
+                                                 aligned.per_doc(aligned.doc_of_group), links, best, total)),
+                 aligned.groups(names, ids)],
+                ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"])
+    return tokens.mapInArrow(
         run, "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string")

@@ -44,7 +44,7 @@ def test_aligned_documents(spark, libraries, monkeypatch):
     monkeypatch.setattr(alignment, "LINKS", 5)
     monkeypatch.setattr(pair_counts, "SEGMENT_PAIRS", 16)
     monkeypatch.setattr(pair_counts, "BRANCHES", 2)
-    texts = [None, "", " ", "\n", "the unbelievable misunderstandings", "the misunderstandings  of it\n\n  naïve café", "a\tb\r\n c ",
+    texts = [None, "", " ", "\n", "the unbelievable misunderstandings", "the misunderstandings  of it\n\n  naïve café", "a\tb\r\n c ", "f(x);\r\n\r\n  }\r\r", "end;\r\n ",
              "日本語 🙂👩‍👧 Ωmega", "a▁b", "<|endoftext|> <s> </s> <0x41>", "=-" * 300, "zyxwvut" * 40, "the end", "the end", "x\x00y\x85z \x1c"]
     rows = [*enumerate(texts), (None, "the end"), (4, texts[4])]
     docs = spark.createDataFrame([(i, t, "x") for i, t in rows], "doc_id long, text string, pair string").repartition(5)
@@ -65,13 +65,14 @@ def test_aligned_documents(spark, libraries, monkeypatch):
 
 
 def test_encoders_equal_the_libraries(libraries):
-    first, second = alignment.sides(*FILES)
+    pair = alignment.Pair(*FILES)
     points = [chr(c) for c in range(1, 0x20000) if not 0xD800 <= c < 0xE000 and c != 0x2581]
     for few in (points[i:i + 20_000] for i in range(0, len(points), 20_000)):
-        texts = [f" a{c}b  {c}\n{c}1{c} É{c} {c} " for c in few]
-        (a, a_rows), (b, b_rows) = first.encode(texts), second.encode(texts)
-        for k, (one, two) in enumerate(zip(libraries[0].encode_batch_fast(texts), libraries[1].encode([t[1:] for t in texts]))):
-            assert one.ids == a[a_rows[k]:a_rows[k + 1]].tolist() and two == b[b_rows[k]:b_rows[k + 1]].tolist(), hex(ord(few[k]))
+        texts = [f"a{c}b  {c}\n{c}1{c} É{c} {c}  " for c in few]
+        (a, a_text), (b, b_text) = pair.encode(texts)
+        ends = [np.searchsorted(of, np.arange(len(few) + 1)) for of in (a_text, b_text)]
+        for k, (one, two) in enumerate(zip(libraries[0].encode_batch_fast([" " + t for t in texts]), libraries[1].encode(texts))):
+            assert one.ids == a[ends[0][k]:ends[0][k + 1]].tolist() and two == b[ends[1][k]:ends[1][k + 1]].tolist(), hex(ord(few[k]))
 
 
 @pytest.mark.parametrize("count", [0, 1, 2, 1000, 50_000])
