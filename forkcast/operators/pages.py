@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 # Entities decoded in page text; '&amp;' goes last so '&amp;lt;' reads as '&lt;'.
 ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&nbsp;", " "), ("&amp;", "&")]
 
-# Elements whose whole content is not page text.
-HIDDEN = ("script", "style")
+# Scripts and styles with all they hold, up to their own closing tag or the page's end, and comments.
+HIDDEN = r"(?is)<(script|style)\b[^>]*>.*?(?:</\1\b[^>]*>|\z)|<!--.*?-->"
+# Tags that stand within a word or between words, not between blocks.
+INLINE = r"(?i)</?(?:a|abbr|b|code|em|i|mark|small|span|strong|sub|sup|u)(?=[\s/>])[^>]*>"
 # Elements that hold navigation or page furniture rather than content.
 FURNITURE = ("nav", "header", "footer", "aside")
 # Block-level tags that separate text blocks.
@@ -18,10 +20,10 @@ BLOCK_TAGS = "p|div|li|ul|ol|h[1-6]|article|section|table|tr|td|th|blockquote|pr
 AD_MARKERS = "ad|ads|advert|advertisement|sponsor|sponsored|banner|promo"
 
 
-def drop_elements(html: Column, tags, gap: str = " ") -> Column:
+def drop_elements(html: Column, tags) -> Column:
     out = html
     for tag in tags:
-        out = F.regexp_replace(out, rf"(?is)<{tag}\b[^>]*>.*?</{tag}\s*>", gap)
+        out = F.regexp_replace(out, rf"(?is)<{tag}\b[^>]*>.*?</{tag}\s*>", " ")
     return out
 
 
@@ -36,23 +38,24 @@ def squeeze(col: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(col, r"(?U)\s+", " "), r"^ | $", "")
 
 
-def strip_tags(html: Column, gap: str = " ") -> Column:
-    """Text with ``gap`` in place of every tag, entities decoded and white space squeezed."""
-    no_tags = F.regexp_replace(F.regexp_replace(html, r"(?s)<[^>]*>", gap), r"(?s)<[^>]*$", gap)
-    return squeeze(decode_entities(no_tags))
-
+def strip_tags(html: Column) -> Column:
+    """Text without tags, entities decoded and white space squeezed.
 
-def page_title(html: Column) -> Column:
-    """The content of the first title element as it stands, or NULL."""
-    raw = F.regexp_extract(html, r"(?is)<title\b[^>]*>(.*?)</title\s*>", 1)
-    found = F.regexp_like(html, F.lit(r"(?is)<title\b[^>]*>.*?</title\s*>"))
-    return F.when(found, raw)
+    A tag becomes a space, so that neighbouring elements stay apart, but an inline tag leaves nothing.
+    """
+    no_tags = F.regexp_replace(F.regexp_replace(html, INLINE, ""), r"<[^>]*(>|\z)", " ")
+    return squeeze(decode_entities(no_tags))
 
 
 def raw_text(pages: DataFrame) -> DataFrame:
-    """(page_id, url, title, text): scripts and styles removed with their content, then every tag."""
-    body = drop_elements(F.col("html"), HIDDEN, "")
-    return pages.select("page_id", "url", page_title(F.col("html")).alias("title"), strip_tags(body, "").alias("text"))
+    """(page_id, url, title, text): scripts, styles and comments removed with their content, then every tag.
+
+    ``title`` is the first title element that is left, NULL if there is none.
+    """
+    title = r"(?is)<title\b[^>]*>(.*?)</title\b[^>]*>"
+    return pages.select("page_id", "url", F.regexp_replace("html", HIDDEN, "").alias("html")).select(
+        "page_id", "url", F.when(F.regexp_like("html", F.lit(title)), strip_tags(F.regexp_extract("html", title, 1))).alias("title"),
+        strip_tags(F.col("html")).alias("text"))
 
 
 def _ads_removed(html: Column) -> Column:
@@ -69,7 +72,7 @@ def cleaned_text(pages: DataFrame, mode: str = "cleaned_or_raw", min_pages: int
     raw = raw_text(pages)
     if mode == "raw":
         return raw
-    body = _ads_removed(drop_elements(F.regexp_replace(F.col("html"), r"(?s)<!--.*?-->", " "), HIDDEN + FURNITURE))
+    body = _ads_removed(drop_elements(F.regexp_replace("html", HIDDEN, " "), FURNITURE))
     body = F.regexp_replace(body, r"(?is)<head\b[^>]*>.*?</head\s*>", " ")
     blocks = F.split(body, rf"(?i)</?({BLOCK_TAGS})\b[^>]*>")
     exploded = pages.select("page_id", F.parse_url(F.col("url"), F.lit("HOST")).alias("host"),

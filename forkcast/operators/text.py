@@ -168,7 +168,7 @@ def concepts(texts: DataFrame, lexicon: DataFrame, k: int = 8) -> DataFrame:
     dots = weights.join(F.broadcast(cw.withColumnRenamed("term", "token")), "token").groupBy(
         "text_id", "concept").agg(F.sum(F.col("tfidf") * F.col("weight")).alias("dot"))
     rel = dots.join(tnorm, "text_id").join(F.broadcast(cnorm), "concept").select(
-        "text_id", "concept", (F.col("dot") / (F.col("tnorm") * F.col("cnorm"))).alias("relevance"))
+        "text_id", "concept", F.try_divide("dot", F.col("tnorm") * F.col("cnorm")).alias("relevance"))
     rel = rel.filter(F.col("relevance") > 0)
     w = Window.partitionBy("text_id").orderBy(F.col("relevance").desc(), F.col("concept"))
     return rel.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")

@@ -103,7 +103,7 @@ def score_model_cv(spark: SparkSession, root: str, folds: int = 10) -> DataFrame
         model = reg.fit(rows.filter(F.col("fold") != f), names)
         test = rows.filter(F.col("fold") == f)
         m = reg.r2_rmse(reg.score(test, model, names)).collect()[0]
-        results.append((f, int(m.n), float(m.r2) if m.r2 is not None else None))
+        results.append((f, int(m.n), m.r2))
     rows.unpersist()
     r2s = [r for _, _, r in results if r is not None]
     mean = sum(r2s) / len(r2s) if r2s else None
@@ -121,7 +121,7 @@ def regression_report(spark: SparkSession, root: str) -> DataFrame:
     test_m = reg.r2_rmse(reg.score(test, model, names)).collect()[0]
     rows.unpersist()
     return spark.createDataFrame(
-        [(int(fit_m.n), int(test_m.n), float(fit_m.r2), float(test_m.rmse), float(model.intercept),
+        [(int(fit_m.n), int(test_m.n), fit_m.r2, test_m.rmse, float(model.intercept),
           [float(c) for c in model.coefficients])],
         "n_train bigint, n_test bigint, train_r2 double, test_rmse double, intercept double, "
         "coefficients array<double>")

@@ -14,9 +14,19 @@ PAGES = [
 def test_raw_text_rules(spark):
     df = spark.createDataFrame(PAGES, "page_id long, url string, html string")
     rows = {r.page_id: r for r in raw_text(df).collect()}
-    assert rows[1].title == "Hi &amp; bye"
-    assert rows[1].text == "Hi & byeOne <two>\"q\" 's' end tail"
-    assert rows[2].title is None and rows[2].text == "MenuBuy nowShared footer textOnly here"
+    assert rows[1].title == "Hi & bye"
+    assert rows[1].text == "Hi & bye One <two> \"q\" 's' end tail"
+    assert rows[2].title is None and rows[2].text == "Menu Buy now Shared footer text Only here"
+
+
+def test_markup_inside_scripts_and_styles(spark):
+    # Made-up pages whose scripts and styles mention other elements.
+    pages = [("<style>/* <script> */</style><p>kept</p><script>x</script>", None, "kept"),
+             ("<script>'<title>wrong</title>'</SCRIPT ><title>a <b>b</b>c</title>", "a bc", "a bc"),
+             ("<p>a<!-- <p>no</p> --></p>un<b>brok</b>en<br>line<script>never closed <p>x", None, "a unbroken line"),
+             ("x &amp;lt; y<b-side>z", None, "x &lt; y z"), ("", None, ""), (None, None, None)]
+    df = spark.createDataFrame([(i, "u", html) for i, (html, _, _) in enumerate(pages)], "page_id long, url string, html string")
+    assert {r.page_id: (r.title, r.text) for r in raw_text(df).collect()} == {i: (t, x) for i, (_, t, x) in enumerate(pages)}
 
 
 def test_cleaned_text_drops_navigation_ads_and_repeated_blocks(spark):

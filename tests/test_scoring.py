@@ -2,6 +2,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from forkcast.operators import features as feat
+from forkcast.operators import regression
 from forkcast.plans import reviews, scoring
 from tests.compare import assert_same
 
@@ -138,3 +139,10 @@ def test_zip_overview_counts_every_placed_review_and_case(spark, sf001):
         ["source", "restaurant_id"]).count()
     assert total.r == placed and 0 < total.b < total.r and total.c > 0
     assert rows.count() == rows.select("zipcode", "month").distinct().count()
+
+
+def test_scores_of_equal_or_no_labels(spark):
+    rows = spark.createDataFrame([(0.5, 0.4), (0.5, 0.6)], "confidence double, prediction double")
+    one = regression.r2_rmse(rows).first()
+    assert one.r2 is None and abs(one.rmse - 0.1) < 1e-12
+    assert tuple(regression.r2_rmse(rows.limit(0)).first()) == (0, None, None)

@@ -158,3 +158,10 @@ def test_share_at_or_below_is_exact(spark):
         group = [x for cc, x in rows if cc == c]
         assert math.isclose(p, sum(1 for x in group if x <= v) / len(group))
     assert len(vals) == 8
+
+
+def test_concepts_of_a_single_text(spark):
+    # Every word stands in every text, so no weight is left to compare.
+    texts = spark.createDataFrame([("1", "soup and soup")], "text_id string, text string")
+    lexicon = spark.createDataFrame([("soup", "concept", "food", 1.0)], "term string, kind string, label string, weight double")
+    assert tx.concepts(texts, lexicon).count() == 0
