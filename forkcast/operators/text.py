@@ -114,18 +114,34 @@ def resolve_overlaps(cands: DataFrame, key: list[str]) -> DataFrame:
     return grouped.select(*key, F.explode(kept).alias("m")).select(*key, "m.start", "m.n", "m.phrase", "m.type")
 
 
+def mentioning_sentences(sents: DataFrame, phr: DataFrame) -> DataFrame:
+    """(text_id, sentence_pos, target): each phrase once for every sentence that holds it."""
+    cands = phrase_candidates(sents, ["text_id", "sentence_pos"], phr, lx.phrase_lengths(phr))
+    return cands.select("text_id", "sentence_pos", F.col("phrase").alias("target")).distinct()
+
+
 def targeted_sentiment(texts: DataFrame, lexicon: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """Per text and target phrase: sentences mentioning it and their mean sentiment."""
     sents = sentence_table(texts)
     scores = lexicon_scores(sents, ["text_id", "sentence_pos"], lexicon)
-    phr = targets if targets is not None else lx.phrases(lexicon)
-    cands = phrase_candidates(sents, ["text_id", "sentence_pos"], phr, lx.phrase_lengths(phr))
-    mentioned = cands.select("text_id", "sentence_pos", F.col("phrase").alias("target")).distinct()
+    mentioned = mentioning_sentences(sents, targets if targets is not None else lx.phrases(lexicon))
     out = mentioned.join(scores, ["text_id", "sentence_pos"]).groupBy("text_id", "target").agg(
         F.count(F.lit(1)).alias("mentions"), F.avg("score").alias("score"))
     return out.select("text_id", "target", "mentions", "score", label_of(F.col("score")).alias("sentiment"))
 
 
+def targeted_emotion(texts: DataFrame, lexicon: DataFrame, targets: DataFrame | None = None) -> DataFrame:
+    """Per text, target phrase and emotion: emotion words in the sentences that mention it, and their share."""
+    sents = sentence_table(texts)
+    mentioned = mentioning_sentences(sents, targets if targets is not None else lx.phrases(lexicon))
+    emotions = lexicon.where(F.col("label").startswith("emotion_tone/"))
+    hits = tone_hits(sents.select("text_id", "sentence_pos", "tokens"), ["text_id", "sentence_pos"], emotions)
+    summed = mentioned.join(hits, ["text_id", "sentence_pos"]).groupBy(
+        "text_id", "target", F.col("tone_id").alias("emotion")).agg(F.sum("hits").alias("hits"))
+    total = F.sum("hits").over(Window.partitionBy("text_id", "target"))
+    return summed.withColumn("score", F.coalesce(F.try_divide("hits", total), F.lit(0.0)))
+
+
 def tfidf(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(text_id, token, tf, idf, tfidf) over kept tokens: stop words and tokens under 3 letters dropped."""
     n_texts = texts.count()

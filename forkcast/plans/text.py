@@ -9,6 +9,7 @@ from forkcast.functions.text import bind, clean_review_text, letter_tokens, null
 from forkcast.operators import annotations as ann
 from forkcast.operators import naive_bayes as nb
 from forkcast.operators import text as tx
+from forkcast.operators.categories import tree_scores
 from forkcast.operators.reviews import dedup_reviews
 from forkcast.sources.catalog import publish
 from forkcast.sources.corpus import parse_corpus_lines as parse_lines
@@ -75,22 +76,37 @@ def entity_extraction(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     return tx.entities(corpus_texts(spark, root), _lexicon(spark, root), k)
 
 
+def targeted_emotion(spark: SparkSession, root: str) -> DataFrame:
+    """How the emotion words around each phrase of the lexicon are spread, per corpus text."""
+    return tx.targeted_emotion(corpus_texts(spark, root), _lexicon(spark, root))
+
+
 def relation_extraction(spark: SparkSession, root: str, k: int = 50) -> DataFrame:
     return tx.relations(corpus_texts(spark, root), _lexicon(spark, root), k)
 
 
-def taxonomy_classification(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    """Category labels per corpus text from a model trained on the labels of landed taxonomy replies."""
+def _category_scores(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+    """(text_id, ranked) for every corpus text, by a model of the labels of landed taxonomy replies, and those labels."""
     texts = corpus_texts(spark, root)
     pairs = ann.flatten_taxonomy(read_table(spark, root, "nlu_replies")).select("text_id", "label").join(
         texts, "text_id").filter(F.col("label").isNotNull())
     model = nb.Model(nb.train(pairs, "label"))
-    ranked = nb.classify(texts, ["text_id"], model)
+    return nb.classify(texts, ["text_id"], model), model.classes
+
+
+def taxonomy_classification(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The k best category labels per corpus text."""
+    ranked, _ = _category_scores(spark, root)
     out = ranked.select("text_id", F.posexplode(F.slice("ranked", 1, k)).alias("p", "r"))
     return out.select("text_id", F.col("r.class").alias("label"), (F.col("p") + 1).cast("int").alias("rank"),
                       F.col("r.prob").alias("score"))
 
 
+def category_tree_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of every corpus text at all levels of the category tree, and the best category of each level."""
+    return tree_scores(*_category_scores(spark, root))
+
+
 def trigrams(text):
     """Overlapping 3-character sequences of the lower-cased text, white space runs made one space."""
     def grams(s):

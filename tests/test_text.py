@@ -5,9 +5,11 @@ import numpy as np
 import pytest
 
 from forkcast.operators import similarity, text as tx
+from forkcast.operators.categories import tree_scores
 from forkcast.operators.profiles import share_at_or_below
 from forkcast.operators.search import bm25_top_k
 from forkcast.operators.similarity import cosine_top_k, near_duplicates
+from forkcast.plans import text as plans
 
 # Made-up lexicon and texts for the tests.
 LEXICON = [("good", "sentiment", "positive", 1.0), ("Good ", "sentiment", "positive", 0.5),
@@ -165,3 +167,32 @@ def test_concepts_of_a_single_text(spark):
     texts = spark.createDataFrame([("1", "soup and soup")], "text_id string, text string")
     lexicon = spark.createDataFrame([("soup", "concept", "food", 1.0)], "term string, kind string, label string, weight double")
     assert tx.concepts(texts, lexicon).count() == 0
+
+
+def test_category_tree(spark, sf0001):
+    ranked = spark.createDataFrame([("t", [("/a/b", 0.5), ("a/c", 0.2), ("/d", 0.2), ("/a", 0.1)])],
+                                   "text_id string, ranked array<struct<class:string,prob:double>>")
+    got = {r.path: (r.level, round(r.score, 9), r.best) for r in tree_scores(ranked, ["/a/b", "a/c", "/d", "/a"]).collect()}
+    assert got == {"/a": (1, 0.8, True), "/a/b": (2, 0.5, True), "/a/c": (2, 0.2, False), "/d": (1, 0.2, False)}
+    rows = plans.category_tree_scores(spark, sf0001).collect()
+    first = {}
+    for r in rows:
+        if r.level == 1:
+            first[r.text_id] = first.get(r.text_id, 0) + r.score
+        below = sum(x.score for x in rows if x.text_id == r.text_id and x.level == r.level + 1 and x.path.startswith(r.path + "/")) \
+            if r.text_id == rows[0].text_id else 0
+        assert below <= r.score + 1e-9
+    assert all(math.isclose(total, 1, rel_tol=1e-9) for total in first.values())
+
+
+def test_emotion_towards_phrases(spark):
+    # Made-up texts and word list.
+    texts = spark.createDataFrame([("1", "Noodle Bar made me happy. happy, sad day at noodle bar! Sad elsewhere."), ("2", "Plain Noodle bar"),
+                                   ("3", "happy")], "text_id string, text string")
+    words = [("noodle bar", "entity", "Place"), ("happy", "tone", "emotion_tone/joy"), ("sad", "tone", "emotion_tone/sadness"),
+             ("happy", "tone", "social_tone/open")]
+    lexicon = spark.createDataFrame([(*w, 1.0) for w in words], "term string, kind string, label string, weight double")
+    lexicon = lexicon.unionByName(lexicon.where("term = 'noodle bar'"))
+    got = {(r.text_id, r.target, r.emotion): (r.hits, round(r.score, 6)) for r in tx.targeted_emotion(texts, lexicon).collect()}
+    assert got == {("1", "noodle bar", "joy"): (2, 0.666667), ("1", "noodle bar", "sadness"): (1, 0.333333),
+                   ("2", "noodle bar", "joy"): (0, 0.0), ("2", "noodle bar", "sadness"): (0, 0.0)}
