@@ -6,4 +6,4 @@ runnable jobs that read a folder of tables; ``forkcast.operators`` holds the
 reusable building blocks they are made of.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"
