@@ -16,6 +16,11 @@ def null_if_sentinel(col: Column) -> Column:
     return F.when(col.isin(*MISSING_SENTINELS), F.lit(None)).otherwise(col)
 
 
+def sentinel_if_null(col: Column, source: Column) -> Column:
+    """The value, or the string that a source's files write in place of a missing one."""
+    return F.coalesce(col, F.when(source == "yelp", "None").when(source == "311", "Nan").otherwise("unknown"))
+
+
 def strip_space(col: Column) -> Column:
     """Remove leading and trailing white space (including tabs, which ``trim`` keeps)."""
     return F.regexp_replace(col, r"^\s+|\s+$", "")

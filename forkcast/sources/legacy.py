@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.functions.text import null_if_sentinel, strip_space
+from forkcast.functions.text import null_if_sentinel, sentinel_if_null, strip_space
 from forkcast.sources.replies import as_long
 
 # Fields of a staged review line, in file order.
@@ -57,6 +57,38 @@ def read_staged_reviews(spark: SparkSession, folder: str, source: str) -> tuple[
     return reviews, fields.where(~whole).select(F.lit(source).alias("source"), F.col("value").alias("line"))
 
 
+def write_staged_reviews(reviews: DataFrame, folder: str, encoding: str = "UTF-8", header: bool = False,
+                         single_file: bool = False) -> None:
+    """Reviews of all sources as lines of the 18-column layout, in files of their own for each source.
+
+    There are no quotes or escapes: CR and LF are deleted from every value, a
+    pipe becomes a space, and padding goes.  NULL is written as the source's own
+    string for it.  With ``single_file`` one task writes all rows of a source.
+    """
+    def plain(name: str) -> Column:
+        value = F.date_format(name, "yyyy-MM-dd HH:mm:ss") if name in ("time_stamp", "retrieved_time") else F.col(name).cast("string")
+        value = F.regexp_replace(F.translate(value, "|\r\n", " "), r"^[ \t]+|[ \t]+$", "")
+        return sentinel_if_null(value, F.col("source")).alias(name)
+    lines = reviews.select("source", *[plain(name) for name in STAGED_LAYOUTS["zomato"]])
+    if single_file:
+        lines = lines.repartition("source")
+    # A line that starts with the comment sign would be quoted, so that sign is one that no value holds.
+    lines.write.partitionBy("source").option("comment", "\n").csv(
+        folder, sep="|", quote="", escape="", emptyValue="", encoding=encoding, header=header,
+        ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def read_staged_fields(spark: SparkSession, folder: str, encoding: str = "UTF-8") -> DataFrame:
+    """The fields of ``write_staged_reviews`` without a header, as text.  A line with another number of fields is an error."""
+    layout = STAGED_LAYOUTS["zomato"]
+    # The text reader hands lines on as the bytes they are.
+    lines = spark.read.schema("value string, source string").text(folder).withColumn(
+        "value", F.decode(F.col("value").cast("binary"), encoding))
+    fields = F.split("value", r"\|", -1)
+    whole = F.when(F.size(fields) == len(layout), fields).otherwise(F.raise_error(F.concat(F.lit("not 18 fields: "), "value")))
+    return lines.select("source", whole.alias("f")).select("source", *[F.col("f")[i].alias(name) for i, name in enumerate(layout)])
+
+
 def read_feature_file(spark: SparkSession, path: str) -> DataFrame:
     """Training rows from pipe-separated ISO-8859-1 text, its columns found by the names in the header.
 

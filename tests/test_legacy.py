@@ -1,4 +1,9 @@
-from forkcast.sources.legacy import FEATURE_TYPES, read_feature_file, read_staged_reviews
+import pytest
+from pyspark.sql import functions as F
+
+from forkcast.plans import reviews as jobs
+from forkcast.plans import storage
+from forkcast.sources.legacy import FEATURE_TYPES, read_feature_file, read_staged_fields, read_staged_reviews, write_staged_reviews
 from forkcast.sources.tables import read_table
 
 
@@ -34,3 +39,28 @@ def test_feeds_may_land_as_text_and_the_log_may_be_absent(spark, tmp_path):
     rows = read_table(spark, str(tmp_path), "zip_areas").collect()
     assert rows[0].aland is None and tuple(rows[1]) == ("01001", 5, 6, 0.5, 0.6, 42.1, -72.6, 2017)
     assert read_table(spark, str(tmp_path), "fetch_log").count() == 0
+
+
+@pytest.mark.parametrize("encoding, single_file", [("UTF-8", False), ("ISO-8859-1", True)])
+def test_exported_fields_stay_in_place(spark, sf0001, tmp_path, encoding, single_file):
+    # Made-up texts with delimiters, quotes, breaks and padding.
+    texts = [' a|b "q" \\ \t', None, "", "x\r\ny \u00e9", '"', "#note", '"start|']
+    plain = ['a b "q" \\', None, "", "xy \u00e9", '"', "#note", '"start']
+    rows = spark.read.parquet(f"{sf0001}/stored_reviews.parquet").limit(1).drop("review_text", "source", "review_id", "rating", "restaurant_id")
+    made = spark.createDataFrame([(f"{i}", t, s, 4.5, t) for i, t in enumerate(texts) for s in ("yelp", "zomato")],
+                                 "review_id string, review_text string, source string, rating double, restaurant_id string")
+    write_staged_reviews(made.crossJoin(rows), str(tmp_path / "out"), encoding, single_file=single_file)
+    got = {(r.source, r.review_id): (r.review_text, r.restaurant_id, r.rating) for r in read_staged_fields(
+        spark, str(tmp_path / "out"), encoding).collect()}
+    missing = {"yelp": "None", "zomato": "unknown"}
+    assert got == {(s, f"{i}"): (missing[s] if t is None else t,) * 2 + ("4.5",) for i, t in enumerate(plain) for s in missing}
+    if single_file:
+        assert all(len(list((tmp_path / "out" / f"source={s}").glob("part-*"))) == 1 for s in missing)
+
+
+def test_every_review_is_exported_once(spark, sf0001):
+    out = storage.legacy_review_export(spark, sf0001)
+    stored = jobs.dedup_stored_reviews(spark, sf0001)
+    keys = stored.select("source", "review_id", F.col("rating"))
+    assert out.select("source", "review_id", F.col("rating").try_cast("double")).exceptAll(keys).count() == 0
+    assert out.count() == stored.count() and out.where(" or ".join(f"{c} is null" for c in out.columns)).count() == 0
