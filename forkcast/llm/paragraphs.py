@@ -4,7 +4,9 @@ Two kinds of paragraph are compared: the lines of a text, which may differ in
 a few words, and stretches of a fixed length that begin where the text's own
 words say so, which finds a repeated passage in the middle of other text.
 Lines that collide in a band are verified by exact Jaccard similarity, and
-paragraphs that belong together form a component.
+paragraphs that belong together form a component.  A changed word breaks a
+passage into stretches; those that follow each other in the same way in
+another document are joined over the gap.
 """
 
 from __future__ import annotations
@@ -22,9 +24,11 @@ from forkcast.llm.jaccard_join import BLOCK, common, least_reachable
 from forkcast.llm.tables import stored
 from forkcast.llm.words import mix, row_pieces, shingles, text_bytes, word_hashes, word_spans
 
-STRETCH = 26  # words of a stretch
-REACH = 24  # one of so many consecutive places begins a stretch, so 50 repeated words always hold a whole one
-LINE = 25  # words of the shortest line that is compared
+STRETCH = 18  # words of a stretch
+REACH = 13  # one of so many consecutive places begins a stretch, so 30 repeated words always hold a whole one
+LINE = 25  # words of the shortest line that is compared, and of the shortest passage; 50 repeated words always reach it
+GAP = 2 * REACH  # words between two stretches that a changed word can part
+SHIFT = 3  # words that may have been added or left out in such a gap
 _PLACE = np.uint64((1 << 28) - 1)
 _WEIGHTS = np.random.Generator(np.random.PCG64(31)).integers(0, 1 << 63, STRETCH, np.uint64) * np.uint64(2) + np.uint64(1)
 _FACTORS = np.random.Generator(np.random.PCG64(32)).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -167,12 +171,36 @@ def similar_lines(docs: DataFrame, index: DataFrame, n: int, similarity: float)
             .groupBy("bundle", "one", "two").applyInArrow(_verify(similarity), "a long, b long"))
 
 
+def _passages(marked: DataFrame) -> DataFrame:
+    """The repeated paragraphs of each document as passages.
+
+    Paragraphs that overlap are one passage, as are two that also follow each other in the document ``other``
+    with at most GAP words between them.
+    """
+    along = Window.partitionBy("doc_id", "other").orderBy("first", "end")
+    order = Window.partitionBy("doc_id").orderBy("first", "end")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    following = F.lead("first").over(along)
+    same = (following - F.col("end") <= GAP) & (F.abs(F.lead("shift").over(along) - F.col("shift")) <= SHIFT)
+    return (marked.repartition("doc_id").withColumn("until", F.when(same, F.greatest("end", following)).otherwise(F.col("end")))
+            .withColumn("new", (F.col("first") > F.coalesce(F.max("until").over(before), F.lit(-1))).cast("int"))
+            .withColumn("passage", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy("doc_id", "passage").agg(
+                F.min("first").cast("long").alias("first_word"), F.max("end").cast("long").alias("end_word"),
+                F.count(F.lit(1)).alias("n_paragraphs"), F.min("cluster").alias("cluster"),
+                F.min("is_first").alias("is_first")).drop("passage")
+            .where(F.col("end_word") - F.col("first_word") >= LINE))
+
+
 def repeated_passages(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> DataFrame:
     """(doc_id, first_word, end_word, n_paragraphs, cluster, is_first) of every passage that other documents share.
 
     ``docs`` has (doc_id, text).  Every passage of 50 words or more that stands
     in two documents word for word is found, as are lines of at least LINE
     words with a Jaccard similarity of ``similarity`` on ``n``-word shingles.
+    Passages inside other text may also differ by a word in about 30: both
+    sides of the change are found and joined.  Less than LINE words in common
+    are no passage.
     Overlapping paragraphs are reported as one passage, by word positions from
     0.  ``is_first`` marks passages whose every paragraph has its first place
     there; the others can go.  ``cluster`` names one component the passage
@@ -185,22 +213,18 @@ def repeated_passages(docs: DataFrame, n: int = 5, similarity: float = 0.8) -> D
     groups = components(similar_lines(docs, index, n, similarity))
     places = index.select("doc_id", "first", "end", "content")
     shared = (places.groupBy("content").agg(
-        F.min(F.struct("doc_id", "first")).alias("start"), F.max("doc_id").alias("last"))
+        F.min(F.struct("doc_id", "first")).alias("start"), F.max(F.struct("doc_id", "first")).alias("last"))
         .join(groups.withColumnRenamed("node", "content"), "content", "left"))
-    alone = shared.where("component is null and start.doc_id < last").select("content", "start", F.col("content").alias("cluster"))
+    several = F.col("start.doc_id") < F.col("last.doc_id")
+    alone = shared.where(F.col("component").isNull() & several).select(
+        "content", "start", "last", F.col("content").alias("cluster"))
     grouped = shared.where("component is not null")
     wide = (grouped.groupBy("component").agg(F.min("start").alias("start"), F.max("last").alias("last"))
-            .where("start.doc_id < last").select("component", "start"))
+            .where(several).select("component", "start", "last"))
     repeated = alone.unionByName(
         grouped.select("content", "component").join(wide, "component").withColumnRenamed("component", "cluster"))
+    other = F.when(F.col("start.doc_id") < F.col("doc_id"), F.col("start")).otherwise(F.col("last"))
     marked = places.join(repeated, "content").select(
-        "doc_id", "first", "end", "cluster",
+        "doc_id", "first", "end", "cluster", other["doc_id"].alias("other"), (other["first"] - F.col("first")).alias("shift"),
         ((F.col("start.doc_id") == F.col("doc_id")) & (F.col("start.first") == F.col("first"))).alias("is_first"))
-    order = Window.partitionBy("doc_id").orderBy("first", "end")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    return (marked.withColumn("new", (F.col("first") > F.coalesce(F.max("end").over(before), F.lit(-1))).cast("int"))
-            .withColumn("passage", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy("doc_id", "passage").agg(
-                F.min("first").cast("long").alias("first_word"), F.max("end").cast("long").alias("end_word"),
-                F.count(F.lit(1)).alias("n_paragraphs"), F.min("cluster").alias("cluster"),
-                F.min("is_first").alias("is_first")).drop("passage"))
+    return _passages(marked)

@@ -126,6 +126,26 @@ def test_repeated_passages(docs, empty):
     assert paragraphs.repeated_passages(empty).count() == 0
 
 
+def test_altered_passages_inside_lines(spark):
+    # Pairs of made-up documents share 60 words in the middle of a line, one of them replaced, added or left out.
+    rows, rng = [], np.random.default_rng(12)
+    for i in range(60):
+        passage, at = prose(100 + i, 60), int(rng.integers(60))
+        altered = [*passage[:at], *[[], ["changed"], ["changed", passage[at]]][i % 3], *passage[at + 1:]]
+        rows += [" ".join([*prose(1000 + 4 * i + k, 70), *words, *prose(1002 + 4 * i + k, 80)])
+                 for k, words in enumerate((passage, altered))]
+    short = prose(13, 20)  # too few words in common for a passage
+    rows += [" ".join([*prose(2000 + k, 70), *short, *prose(2010 + k, 70)]) for k in range(5)]
+    docs = spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")
+    found = {}
+    for r in paragraphs.repeated_passages(docs).collect():
+        assert r.doc_id < 120 and 70 <= r.first_word < r.end_word <= 131
+        found[r.doc_id] = found.get(r.doc_id, 0) + r.end_word - r.first_word
+    sets = [{tuple(w[i:i + 5]) for i in range(len(w) - 4)} for w in (t.split()[70:130] for t in rows[:120])]
+    similar = [i for i in range(120) if len(sets[i] & sets[i ^ 1]) >= 0.8 * len(sets[i] | sets[i ^ 1])]
+    assert len(similar) > 80 and np.mean([found.get(i, 0) >= 25 for i in similar]) >= 0.95
+
+
 def test_every_similar_line_of_a_bucket_is_linked(spark, monkeypatch):
     monkeypatch.setattr(paragraphs, "BLOCK", 8)
     rng, rows = np.random.default_rng(11), []
