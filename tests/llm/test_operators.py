@@ -257,6 +257,37 @@ def test_licenses_by_name_alone(spark):
     assert all(names & set(phrase.split()) for phrase in licenses.PHRASES)
 
 
+def test_license_versions_texts_and_denials(spark):
+    # Statements made up for the test, and the opening words of license texts.
+    rows = {"Licensed under the Apache License, Version 1.1": "apache-1", "licensed under the Apache Software License 2.0": "apache-2",
+            "released under the Mozilla Public License 1.1.": "mpl-1", "released under the Mozilla Public License, v2.0": "mpl-2",
+            "available under the Artistic License 1.0": "artistic-1", "available under the Artistic License 2.0": "artistic-2",
+            "licensed under CC BY-NC-SA 4.0": "cc-by-nc,cc-by-nc-sa", "licensed under CC BY-ND 4.0": "cc-by-nd",
+            "under a Creative Commons Attribution-NonCommercial-ShareAlike 3.0 license": "cc-by-nc-sa",
+            "This is not licensed under the GPL.": "", "It was never in the public domain": "", "now in the public domain": "public-domain",
+            "no longer released under the BSD license but under the MIT license": "mit",
+            "Permission is hereby granted, free of charge, to any person obtaining a copy of this": "mit",
+            "Redistribution and use in source and binary forms, with or without modification,": "bsd",
+            "for any purpose with or without fee is hereby granted, provided": "isc",
+            "we hereby invite you to a reproduction of the redistribution": ""}
+    got = licenses.license_labels(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert {list(rows)[r.doc_id]: r.labels for r in got} == rows
+    assert all((r.score > 0) == (r.labels != "") for r in got)
+
+
+def test_license_phrases_equal_a_plain_search(spark):
+    rng, parts = np.random.default_rng(14), ["under the", "mit", "license", "Apache", "version 2", "cc", "by", "nc", "é", "x\n"]
+    rows = [" ".join(rng.choice(parts, 60)) for _ in range(200)]
+    for r in licenses.license_labels(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect():
+        words = re.findall("[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", rows[r.doc_id].lower())
+        places = [(i, label) for phrase, label in licenses.PHRASES.items() for i in range(len(words))
+                  if words[i:i + len(phrase.split())] == phrase.split()]
+        at = [i for i, _ in places]
+        assert (r.n_base, r.first_word, r.last_word) == (len(at), min(at, default=None), max(at, default=None))
+        assert r.base_labels == ",".join(sorted({label for _, label in places})) and \
+            set(r.base_labels.split(",")) <= {*r.labels.split(","), ""}
+
+
 def test_jobs_keep_every_document(spark, odd_dir):
     ids = sorted((r.doc_id or 0) for r in spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id").collect())
     for job in (jobs.document_classes, jobs.document_quality, jobs.licensed_documents, jobs.tokenized_documents,
