@@ -15,24 +15,30 @@ from forkcast.functions.text import bind
 
 GRAM, BUCKETS = 4, 4096
 
-# Made-up addresses that show what is unwanted (advertising, gambling, pills, link farms) and what is not.
-UNWANTED = """casino-royal.example/en/1 win-casino.example/play best-casino-bonus.example/ online-casino.example/de/20
-free-bets-now.example/en/7 sports-bets.example/live bets-free.example/odds poker-win.example/table/4 slots-win.example/
-jackpot-win.example/fr/3 cheap-pills-shop.example/ buy-pills.example/order pills-online.example/en/12
-cheap-meds.example/fr/9 pharma-cheap.example/list diet-pills.example/es/3 spam-links.example/ link-farm.example/a/b
-seo-farm.example/en/5 click-farm.example/x spam-blog.example/post/1 ads-server.example/c?id=1 ad-track.example/pixel
-track-ads.example/en/8 ads-click.example/go popup-ads.example/ banner-ads.example/en/2 free-money.example/win
-cheap-watches.example/buy cheap-loans.example/apply""".split()
+# Made-up addresses that show what is unwanted (advertising, gambling, pills, fast money, link farms) and what is not.
+UNWANTED = """royal-casino.example/en/bonus casino-online.example/play www.bestcasino.example/ mobile-casino.example/slots/20
+free-bets.example/en/today sportsbets.example/live betting-tips.example/odds poker-room.example/table/4 slots-jackpot.example/
+lucky-jackpot.example/win bingo-bonus.example/join cheap-pills.example/ buypills.example/order online-pharmacy.example/buy/12
+cheap-meds.example/list diet-pills.example/offer buy-viagra.example/ link-farm.example/a/b seo-links.example/buy-backlinks
+clickfarm.example/x spam-links.example/post/1 adserver.example/c?id=1 ads.tracker.example/pixel track-clicks.example/banner/8
+ads-click.example/go popup-ads.example/ banner-ads.example/en/2 free-money.example/win cheap-watches.example/buy
+payday-loans.example/apply instant-loans.example/cash get-rich-fast.example/offer win-prizes.example/claim free-gift-cards.example/
+cheap-replica-bags.example/sale xxx-videos.example/free hot-singles.example/chat best-deals-now.example/promo
+adult-cams.example/live crypto-doubler.example/bonus free-downloads-crack.example/keygen spam.mailer.example/unsubscribe""".split()
 WANTED = """news.example/world/12 library.example/en/books/5 weather.example/fr/paris university.example/research/9
-recipes.example/en/soup/77 blog.garden.example/2021/05/roses www.museum.example/de/20 m.trains.example/es/times
-city.example/en/council/4 history.example/fr/articles/81 physics.example/en/papers/300 www.school.example/en/15.html
-blog.travel.example/en/norway/3 forum.cooking.example/en/thread/99 health.example/de/rat/8 wiki.example/en/Whale
+recipes.example/en/soup/77 blog.garden.example/2021/05/roses www.museum.example/de/20 trains.example/es/times m.bank.example/
+city-council.example/en/minutes/4 history.example/fr/articles/81 physics.example/en/papers/300 www.school.example/en/15.html
+blog.travel.example/en/norway/3 forum.cooking.example/en/thread/99 health.example/de/advice/8 wiki.example/en/Whale
 sports.example/en/results/17 www.music.example/fr/concerts/6 science.example/es/notas/44 market.example/en/report/31
-blog.anthon.example/en/471 www.theater.example/en/853 m.thorn.example/en/25 other.example/en/685 therin.example/en/770
-www.ration.example/en/148.html blog.thermal.example/es/978 station.example/fr/825 method.example/en/453 earth.example/de/52
-www.northern.example/fr/144 brother.example/en/9 weather.nation.example/en/88 leather.example/en/606 www.rest.example/es/21
-www.garden.example college.example atlas.example notebook.example/ www.other.example m.river.example/
-handbook.example/en/234 blog.thesis.example/de/180 www.forest.example/en/618/ mountain.example/en/785 orchard.example/fr/414""".split()
+docs.software.example/en/install open-source.example/project/readme law.example/en/cases/1998/7 church.example/en/events
+www.hospital.example/en/visitors astronomy.example/en/planets/saturn old-maps.example/en/1850 poetry.example/de/gedichte/12
+blog.teacher.example/2019/11/fractions farmers.example/en/wheat/9 railway-museum.example/ theatre.example/fr/saison/3
+www.newspaper.example/en/opinion/458 radio.example/es/programas/21 chess-club.example/en/games/60 birds.example/en/heron
+national-park.example/en/trails/2 language.example/en/grammar/31 www.company.example/en/about mathematics.example/en/proofs/88
+stories.example/en/chapter/14 mountain-rescue.example/de/berichte/5 painters.example/fr/monet m.dictionary.example/en/word/other
+encyclopedia.example/en/rivers/danube www.government.example/en/forms/18 parents.example/en/reading/6 gallery.example/es/
+www.university.example newspaper.example library.example www.city.example hospital.example music.example bakery.example
+carpenter.example www.harbour.example notes.example architecture.example orchard.example photography.example""".split()
 
 
 @dataclass(frozen=True)
@@ -65,7 +71,8 @@ def matched_rule(rules: list[Rule]) -> Column:
         return host & F.col("path").startswith(rule.path)
     ordered = sorted(rules, key=lambda r: (-len(r.host + r.path), r.host, r.path))
     return F.coalesce(*(F.when(fits(r), F.struct(
-        F.lit(r.host + r.path).alias("rule"), F.lit(r.verdict).alias("verdict"))) for r in ordered))
+        F.lit(r.host + r.path).alias("rule"), F.lit(r.verdict).alias("verdict"))) for r in ordered),
+        F.lit(None).cast("struct<rule: string, verdict: string>"))
 
 
 def _grams() -> Column:
@@ -82,6 +89,7 @@ def filter_urls(pages: DataFrame, rules: list[Rule], labelled: DataFrame) -> Dat
     the verdict is ``block`` if a logistic regression, learnt from
     ``labelled`` (url, blocked), gives ``score`` 0.5 or more.  A URL that is
     NULL or has no ``://`` has an empty host and path and is judged as such.
+    Repeated rows are judged one by one.
     """
     def parts(df: DataFrame, *columns: str) -> DataFrame:
         host, path = host_and_path(F.col("url"))

@@ -198,6 +198,21 @@ def test_urls(spark):
     assert got[3].path == "/fr/1"
 
 
+def test_urls_of_hosts_kept_aside(spark):
+    # Made-up addresses whose hosts are not among the examples.
+    bad = ["http://grand-casino-bonus.test/en/4", "http://cheappills-store.test/", "http://www.ads-banner.test/c/9",
+           "http://jackpot-slots.test/play", "http://quick-loans.test/apply", "http://pharmacy-pills.test/buy", "http://freebets.test/odds/3"]
+    good = ["http://village.test/en/history/3", "http://www.observatory.test/en/stars/8", "http://blog.carpenter.test/2020/03/chairs",
+            "http://orchestra.test/fr/concerts", "http://biology.test/en/papers/41", "http://tennis.test/en/results/5", "http://x.test", None]
+    both = [(i, u) for i, u in enumerate(bad + good)] + [(0, bad[0])]
+    pages = spark.createDataFrame(both, "page_id long, url string")
+    got = [(r.page_id, r.verdict) for r in urls.filter_urls(pages, [], urls.labelled_urls(spark)).collect()]
+    assert len(got) == len(both)  # repeated rows stay
+    blocked = {i for i, verdict in got if verdict == "block"}
+    assert len([i for i in blocked if i < len(bad)]) >= 6 and not [i for i in blocked if i >= len(bad)]
+    assert urls.filter_urls(pages.limit(0), [], urls.labelled_urls(spark)).count() == 0
+
+
 def test_bpe_equals_the_tokenizers_library(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.TOKENIZER)
     rows = [None, "", "  ", "Don't STOP 123!!", "<|endoftext|>a<|startoftext|> b<|end", "ΑΣ ΌΣΟΣ e\u0301", "ab" * 400,
