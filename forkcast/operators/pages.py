@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Entities decoded in page text; '&amp;' goes last so '&amp;lt;' reads as '&lt;'.
@@ -18,13 +18,9 @@ FURNITURE = ("nav", "header", "footer", "aside")
 BLOCK_TAGS = "p|div|li|ul|ol|h[1-6]|article|section|table|tr|td|th|blockquote|pre|br|title|main|form"
 # Class or id words that mark an advertisement block.
 AD_MARKERS = "ad|ads|advert|advertisement|sponsor|sponsored|banner|promo"
-
-
-def drop_elements(html: Column, tags) -> Column:
-    out = html
-    for tag in tags:
-        out = F.regexp_replace(out, rf"(?is)<{tag}\b[^>]*>.*?</{tag}\s*>", " ")
-    return out
+AD_TAG = rf"(?is)^<[^>]*\b(class|id)\s*=\s*[\"'][^\"']*\b({AD_MARKERS})\b[^\"']*[\"'][^>]*>"
+# Elements that may be cut from a page with all they hold.
+CONTAINERS = "|".join((*FURNITURE, "div", "section", "span"))
 
 
 def decode_entities(col: Column) -> Column:
@@ -58,24 +54,40 @@ def raw_text(pages: DataFrame) -> DataFrame:
         strip_tags(F.col("html")).alias("text"))
 
 
-def _ads_removed(html: Column) -> Column:
-    return F.regexp_replace(
-        html, rf"(?is)<(div|aside|section|span)\b[^>]*(class|id)\s*=\s*[\"'][^\"']*\b({AD_MARKERS})\b[^\"']*[\"'][^>]*>"
-              r".*?</\1\s*>", " ")
+def without_furniture(pages: DataFrame) -> DataFrame:
+    """(page_id, url, html) with navigation and ad elements cut out whole, together with the elements inside them.
+
+    Running sums over the opening and closing tags of each element name give every tag its level, and the next tag
+    of that name and level closes it.  An element that is never closed stays.  Repeated rows come back once.
+    """
+    page = ["page_id", "url", "copy"]
+    tags = (pages.select("page_id", "url", "html").distinct().withColumn("copy", F.xxhash64("html")).repartition(*page)
+            .select(*page, F.posexplode(F.split("html", rf"(?i)(?=</?(?:{CONTAINERS})(?=[\s/>]))")).alias("pos", "piece"))
+            .withColumn("name", F.lower(F.regexp_extract("piece", rf"(?i)^</?({CONTAINERS})(?=[\s/>])", 1)))
+            .withColumn("opens", (F.col("name") != "") & ~F.startswith("piece", F.lit("</")))
+            .withColumn("unwanted", F.col("opens") & (F.col("name").isin(*FURNITURE) | F.col("piece").rlike(AD_TAG))))
+    depth = F.sum(F.when(F.col("opens"), 1).otherwise(-1)).over(Window.partitionBy(*page, "name").orderBy("pos"))
+    alike = Window.partitionBy(*page, "name", "level").orderBy("pos")
+    cut = (tags.withColumn("level", depth + F.when(F.col("opens"), 0).otherwise(1))
+           .withColumn("step", F.when(F.col("unwanted") & ~F.lead("opens").over(alike), 1)
+                       .when((F.col("name") != "") & ~F.col("opens") & F.lag("unwanted").over(alike), -1).otherwise(0))
+           .withColumn("inside", F.sum("step").over(Window.partitionBy(*page).orderBy("pos")) > 0))
+    kept = F.struct("pos", F.when(F.col("inside"), " ").otherwise(F.col("piece")).alias("piece"))
+    return cut.groupBy(*page).agg(F.array_sort(F.collect_list(kept)).alias("pieces")).select(
+        "page_id", "url", F.array_join("pieces.piece", "").alias("html"))
 
 
 def cleaned_text(pages: DataFrame, mode: str = "cleaned_or_raw", min_pages: int = 2) -> DataFrame:
     """Page text without navigation, ads and blocks repeated on ``min_pages`` pages of the same host.
 
-    ``mode`` is 'raw', 'cleaned', or 'cleaned_or_raw' (raw text where cleaning leaves nothing).
+    Navigation and ad elements go with all they hold.  ``mode`` is 'raw', 'cleaned', or 'cleaned_or_raw' (raw text where cleaning leaves nothing).
     """
     raw = raw_text(pages)
     if mode == "raw":
         return raw
-    body = _ads_removed(drop_elements(F.regexp_replace("html", HIDDEN, " "), FURNITURE))
-    body = F.regexp_replace(body, r"(?is)<head\b[^>]*>.*?</head\s*>", " ")
-    blocks = F.split(body, rf"(?i)</?({BLOCK_TAGS})\b[^>]*>")
-    exploded = pages.select("page_id", F.parse_url(F.col("url"), F.lit("HOST")).alias("host"),
+    body = F.regexp_replace(F.regexp_replace("html", HIDDEN, " "), r"(?is)<head\b[^>]*>.*?</head\s*>", " ")
+    blocks = F.split("html", rf"(?i)</?({BLOCK_TAGS})\b[^>]*>")
+    exploded = without_furniture(pages.withColumn("html", body)).select("page_id", F.parse_url(F.col("url"), F.lit("HOST")).alias("host"),
                             F.posexplode(blocks).alias("pos", "block"))
     texts = exploded.select("page_id", "host", "pos", strip_tags(F.col("block")).alias("t")).filter(F.col("t") != "")
     repeated = texts.groupBy("host", "t").agg(F.count_distinct("page_id").alias("pages")).filter(

@@ -1,4 +1,4 @@
-from forkcast.operators.pages import cleaned_text, raw_text
+from forkcast.operators.pages import cleaned_text, raw_text, without_furniture
 
 # Made-up pages for the test.
 PAGES = [
@@ -33,3 +33,18 @@ def test_cleaned_text_drops_navigation_ads_and_repeated_blocks(spark):
     df = spark.createDataFrame(PAGES, "page_id long, url string, html string")
     rows = {r.page_id: r.text for r in cleaned_text(df).collect()}
     assert rows[2] == "Only here" and rows[3] == "Also unique"
+
+
+def test_nested_blocks_go_whole(spark):
+    # Made-up pages with elements inside navigation and ad elements of the same name.
+    pages = ["<div>a<div class='top ad'>x<div>y<div>z</div></div>w</div>b</div>c", "<nav>m<nav>n</nav>o</nav>kept",
+             "<DIV id=\"promo\">x<span>y</span></DIV >t<div class=\"shade\">u</div>", "</div><div class='ads'>x<div>y</div></div>z",
+             "<div class='ad'>never closed <span>q</span>", "<aside>x<div class='ad'>y</div>z</aside>un<span>brok</span>en", "", None]
+    kept = ["<div>a </div>b</div>c", " </nav>kept", " </DIV >t<div class=\"shade\">u</div>", "</div> </div>z",
+            pages[4], " </aside>un<span>brok</span>en", ""]
+    rows = [(i, "u", html) for i, html in enumerate(pages)]
+    df = spark.createDataFrame([*rows, rows[0]], "page_id long, url string, html string")
+    got = {r.page_id: " ".join(r.html.split()) for r in without_furniture(df).collect()}
+    assert got == {i: " ".join(html.split()) for i, html in enumerate(kept)}
+    texts = {r.page_id: r.text for r in cleaned_text(df, "cleaned").collect()}
+    assert texts == {0: "a b c", 1: "kept", 2: "t u", 3: "z", 4: "never closed q", 5: "unbroken", 6: "", 7: ""}
