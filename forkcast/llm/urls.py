@@ -16,15 +16,17 @@ from forkcast.functions.text import bind
 GRAM, BUCKETS = 4, 4096
 
 # Made-up addresses that show what is unwanted (advertising, gambling, pills, fast money, link farms) and what is not.
-UNWANTED = """royal-casino.example/en/bonus casino-online.example/play www.bestcasino.example/ mobile-casino.example/slots/20
-free-bets.example/en/today sportsbets.example/live betting-tips.example/odds poker-room.example/table/4 slots-jackpot.example/
-lucky-jackpot.example/win bingo-bonus.example/join cheap-pills.example/ buypills.example/order online-pharmacy.example/buy/12
-cheap-meds.example/list diet-pills.example/offer buy-viagra.example/ link-farm.example/a/b seo-links.example/buy-backlinks
-clickfarm.example/x spam-links.example/post/1 adserver.example/c?id=1 ads.tracker.example/pixel track-clicks.example/banner/8
-ads-click.example/go popup-ads.example/ banner-ads.example/en/2 free-money.example/win cheap-watches.example/buy
-payday-loans.example/apply instant-loans.example/cash get-rich-fast.example/offer win-prizes.example/claim free-gift-cards.example/
-cheap-replica-bags.example/sale xxx-videos.example/free hot-singles.example/chat best-deals-now.example/promo
-adult-cams.example/live crypto-doubler.example/bonus free-downloads-crack.example/keygen spam.mailer.example/unsubscribe""".split()
+# Both kinds have the same kinds of paths, so that languages and page numbers tell nothing.
+UNWANTED = """royal-casino.example/en/12 casino-online.example/fr/81 www.bestcasino.example/ mobile-casino.example/es/20
+freebets-club.example/en/77 sportsbets.example/de/8 betting-tips.example/en/odds/5 poker-room.example/en/4 slots-jackpot.example/
+lucky-jackpot.example/fr/win/3 bingo-bonus.example/en/458 discount-pills.example/en/31 buypills.example/es/12 m.winbig.example/en/9
+online-pharmacy.example/en/buy/12 cheap-meds.example/de/52 diet-pills.example/en/300 buy-viagra.example/ link-farm.example/en/66
+www.linkfarm.example/es/17 seo-links.example/en/15.html clickfarm.example/fr/6 spam-links.example/en/1 blogspam.example/de/180
+adserver.example/c?id=1 ads.tracker.example/en/99 track-clicks.example/en/8 ads-click.example/fr/144 popup-ads.example/
+banner-ads.example/en/2 free-money.example/es/44 cheap-watches.example/en/18 payday-loans.example/en/60 instant-loans.example/fr/3
+get-rich-fast.example/en/14 win-prizes.example/de/5 free-gift-cards.example/ cheap-replica-bags.example/en/21 xxx-videos.example/es/7
+hot-singles.example/en/88 best-deals-now.example/fr/9 adult-cams.example/en/31 crypto-doubler.example/de/20
+www.casinos.example m.spam.example www.adtracking.example cheapmeds.example loans-now.example""".split()
 WANTED = """news.example/world/12 library.example/en/books/5 weather.example/fr/paris university.example/research/9
 recipes.example/en/soup/77 blog.garden.example/2021/05/roses www.museum.example/de/20 trains.example/es/times m.bank.example/
 city-council.example/en/minutes/4 history.example/fr/articles/81 physics.example/en/papers/300 www.school.example/en/15.html
