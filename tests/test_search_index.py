@@ -7,6 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from forkcast.plans import corpus
+from forkcast.sources import search_index
 from forkcast.sources.search_index import SearchIndex
 
 
@@ -57,3 +58,14 @@ def test_review_search_reads_no_texts_again(spark, sf0001):
     assert rows.count() > 0 and rows.groupBy("query_text").agg(F.max("rank").alias("r")).where("r > 10").count() == 0
     files = rows.inputFiles()
     assert files and not any("stored_reviews" in name for name in files)
+
+
+def test_parts_of_documents_and_queries_give_the_same_ranks(spark, tmp_path, monkeypatch):
+    docs = [(i, 1, " ".join(["soup", "bar", "good", "bread"][:i % 4 + 1])) for i in range(50)]
+    index = SearchIndex(spark, str(tmp_path / "index"), ["id"], "at")
+    index.add("all", spark.createDataFrame(docs, "id long, at int, text string"))
+    queries = spark.createDataFrame([("soup",), ("good bar",), ("bread",)], "q string")
+    whole = {(r.q, r["rank"], r.id, r.score) for r in index.search(queries, "q", k=4).collect()}
+    for name, value in (("PART_DOCUMENTS", 20), ("PART_QUERIES", 1), ("SLICE", 3)):
+        monkeypatch.setattr(search_index, name, value)
+    assert {(r.q, r["rank"], r.id, r.score) for r in index.search(queries, "q", k=4).collect()} == whole and len(whole) == 12
