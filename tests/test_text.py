@@ -3,6 +3,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from forkcast.operators import similarity, text as tx
 from forkcast.operators.categories import tree_scores
@@ -134,6 +135,25 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, shared_rows):
     assert got == want and "b" in got and "f" in got
 
 
+def test_similar_texts_make_no_row_per_pair(spark, monkeypatch):
+    monkeypatch.setattr(similarity, "SHARED_ROWS", 150)
+    rng = np.random.default_rng(3)
+    words = np.array([f"{a}{b}" for a in "bcdfghklmn" for b in "aeiou"])
+    texts = [[*words[:30], *words[rng.integers(0, 50, rng.integers(0, 6))]] for _ in range(400)]
+    texts += [list(words[rng.integers(0, 50, rng.integers(1, 12))]) for _ in range(100)]
+    sets = [{*zip(w, w[1:], w[2:])} or {tuple(w)} for w in texts]
+    want = {}
+    for i, one in enumerate(sets):
+        j = next(j for j, two in enumerate(sets) if len(one & two) >= 0.8 * len(one | two))
+        if j < i:
+            want[i] = (j, len(one & sets[j]) / len(one | sets[j]))
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: (r.kept_doc_id, r.similarity) for r in near_duplicates(docs, ["doc_id"], 0.8).collect()} == want
+    distinct = docs.select(similarity.shingles(F.col("text")).alias("sh"), F.struct("doc_id").alias("min_id")).dropDuplicates(["sh"])
+    distinct = distinct.withColumn("sid", F.struct(F.xxhash64("sh").alias("a"))).checkpoint()
+    assert 0 < similarity.smallest_similar(distinct, 0.8).count() < 20 * distinct.count()
+
+
 def test_cosine_top_k_equals_numpy(spark):
     rng = np.random.default_rng(7)
     vecs = rng.normal(size=(60, 8))
