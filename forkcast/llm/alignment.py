@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
@@ -27,6 +28,7 @@ class Side:
 
     def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], tokens: list[bytes]):
         self.encode, self.count = encode, len(tokens)
+        self.kind = np.dtype("<u2" if self.count <= 1 << 16 else "<u4")  # the smallest number that holds every id
         self.size = np.array([len(t) for t in tokens])
         self.start = np.cumsum(self.size) - self.size
         self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
@@ -114,7 +116,11 @@ class Pair:
 
 @lru_cache(maxsize=1)
 def tokenizer_pair(first: str, second: str) -> Pair:
-    """Both tokenizers, built once in each Python worker."""
+    """Both tokenizers, built once in each Python worker.
+
+    Spark runs a worker for each core, so the tokenizers start no threads of their own, each with its own memory.
+    """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Pair(first, second)
 
 

@@ -29,6 +29,7 @@ from forkcast.session import checkpoint_root, new_attempt
 
 SEGMENT_PAIRS = 1 << 16  # pairs of a segment, on average
 SEGMENTS_KEPT = 64  # segments, of about 2 MB each, that a worker remembers
+TOKENS = 1 << 18  # tokens that are aligned at a time
 HELD = 1 << 21  # pairs that a task counts before it hands them on
 BRANCHES = 64  # vectors that one step of the tree adds up
 HASH = "sizes array<long>, marks binary, pairs binary"
@@ -43,16 +44,16 @@ def _summed(pairs: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def _tokens(first: str, second: str):
-    """Arrow function: (doc_id, a, b), the ids of every text under both tokenizers as 32-bit numbers."""
+    """Arrow function: (doc_id, a, b), the ids of every text under both tokenizers, as numbers of each one's ``kind``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = tokenizer_pair(first, second)
         for batch in batches:
             for some in row_pieces(batch, "text", 1 << 20):
                 columns = [some["doc_id"]]
-                for ids, doc in tokenizers.encode(some["text"].to_pylist()):
-                    ends = 4 * np.searchsorted(doc, np.arange(len(some) + 1)).astype(np.int32)
+                for side, (ids, doc) in zip(tokenizers.sides, tokenizers.encode(some["text"].to_pylist())):
+                    ends = side.kind.itemsize * np.searchsorted(doc, np.arange(len(some) + 1)).astype(np.int32)
                     columns.append(pa.Array.from_buffers(
-                        pa.binary(), len(some), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype("<u4"))]))
+                        pa.binary(), len(some), [None, pa.py_buffer(ends), pa.py_buffer(ids.astype(side.kind))]))
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "a", "b"])
     return run
 
@@ -60,9 +61,10 @@ def _tokens(first: str, second: str):
 def _aligned(batches: Iterator[pa.RecordBatch], tokenizers: Pair) -> Iterator[tuple[pa.RecordBatch, Aligned]]:
     """Some rows of tokens at a time, with their alignment."""
     for batch in batches:
-        for some in row_pieces(batch, "a", 1 << 20):
-            encoded = [(np.frombuffer(b"".join(some[side].to_pylist()), "<u4").astype(np.int64),
-                        np.repeat(np.arange(len(some)), np.asarray(pc.binary_length(some[side])) // 4)) for side in ("a", "b")]
+        for some in row_pieces(batch, "a", TOKENS * tokenizers.sides[0].kind.itemsize):
+            encoded = [(np.frombuffer(b"".join(some[name].to_pylist()), side.kind).astype(np.int64),
+                        np.repeat(np.arange(len(some)), np.asarray(pc.binary_length(some[name])) // side.kind.itemsize))
+                       for name, side in zip(("a", "b"), tokenizers.sides)]
             yield some, Aligned(encoded, len(some), tokenizers)
 
 
@@ -70,6 +72,7 @@ def _documents_of_pairs(first: str, second: str):
     """Arrow function: (task, pair, docs), how many of a task's documents link each pair."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizers = tokenizer_pair(first, second)
+        tokenizers.memory.forget()  # all texts are encoded
         width = tokenizers.sides[1].count
         task = TaskContext.get().partitionId()
 

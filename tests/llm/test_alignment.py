@@ -5,6 +5,7 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -64,6 +65,13 @@ def test_aligned_documents(spark, libraries, monkeypatch):
     assert any(len(linked) > 100 for linked in links) and pair_counts.aligned_documents(docs.limit(0), *FILES).count() == 0
 
 
+def test_ids_take_no_more_bytes_than_they_need(libraries):
+    text = "the unbelievable misunderstandings of it"
+    (row,) = pa.Table.from_batches(pair_counts._tokens(*FILES)(iter([pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})]))).to_pylist()
+    assert np.frombuffer(row["a"], "<u2").tolist() == libraries[0].encode(" " + text, add_special_tokens=False).ids
+    assert np.frombuffer(row["b"], "<u2").tolist() == libraries[1].encode(text)
+
+
 def test_encoders_equal_the_libraries(libraries):
     pair = alignment.Pair(*FILES)
     points = [chr(c) for c in range(1, 0x20000) if not 0xD800 <= c < 0xE000 and c != 0x2581]
