@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forkcast.functions.text import bind, clean_review_text, letter_tokens, null_if_sentinel
+from forkcast.functions.text import clean_review_text, letter_tokens, null_if_sentinel
 from forkcast.operators import annotations as ann
 from forkcast.operators import naive_bayes as nb
 from forkcast.operators import text as tx
 from forkcast.operators.categories import tree_scores
 from forkcast.operators.reviews import dedup_reviews
+from forkcast.operators.trigrams import trigram_counts
 from forkcast.sources.catalog import publish
 from forkcast.sources.corpus import parse_corpus_lines as parse_lines
 from forkcast.sources.replies import distinct_replies, with_failure
@@ -107,23 +108,13 @@ def category_tree_scores(spark: SparkSession, root: str) -> DataFrame:
     return tree_scores(*_category_scores(spark, root))
 
 
-def trigrams(text):
-    """Overlapping 3-character sequences of the lower-cased text, white space runs made one space."""
-    def grams(s):
-        n = F.size(s)
-        return F.when(n >= 3, F.transform(F.sequence(F.lit(0), n - 3), lambda i: F.concat(
-            F.get(s, i), F.get(s, i + 1), F.get(s, i + 2)))).otherwise(F.array().cast("array<string>"))
-    characters = F.regexp_extract_all(F.regexp_replace(F.lower(text), r"\s+", " "), F.lit("(?s)."), 0)
-    return bind(characters, grams)
-
-
 def language_detection(spark: SparkSession, root: str, holdout_mod: int = 5) -> DataFrame:
     """Language of held-out documents from a character-trigram model trained on the others."""
     docs = read_table(spark, root, "documents").select("doc_id", "text", "lang")
     train = docs.filter((F.col("doc_id") % holdout_mod != 0) & F.col("lang").isNotNull() & F.col("text").isNotNull())
     test = docs.filter(F.col("doc_id") % holdout_mod == 0)
-    model = nb.Model(nb.train(train, "lang", features=trigrams))
-    ranked = nb.classify(test, ["doc_id"], model, features=trigrams)
+    model = nb.Model(nb.train(train, "lang", counted=trigram_counts(train, "lang")))
+    ranked = nb.classify(test, ["doc_id"], model, counted=trigram_counts(test, "doc_id"))
     return ranked.join(test.select("doc_id", F.col("lang").alias("given_lang")), "doc_id").select(
         "doc_id", F.col("ranked")[0]["class"].alias("lang"), F.col("ranked")[0]["prob"].alias("confidence"),
         "given_lang")

@@ -1,11 +1,12 @@
 import math
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from forkcast.operators import similarity, text as tx
+from forkcast.operators import similarity, text as tx, trigrams
 from forkcast.operators.categories import tree_scores
 from forkcast.operators.profiles import share_at_or_below
 from forkcast.operators.search import bm25_top_k
@@ -154,6 +155,17 @@ def test_similar_texts_make_no_row_per_pair(spark, monkeypatch):
     assert 0 < similarity.smallest_similar(distinct, 0.8).count() < 20 * distinct.count()
 
 
+def test_trigrams_are_counted_without_a_row_each(spark, monkeypatch):
+    monkeypatch.setattr(trigrams, "PIECE", 12)
+    texts = ["Ab \n\t abab", "ab", "", None, "na\u00efve \U0001f642\U0001f642 x", "aaaa" * 50, "AAAA"]
+    want = Counter()
+    for i, t in enumerate(texts):
+        plain = re.sub(r"\s+", " ", (t or "").lower())
+        want.update((i, plain[k:k + 3]) for k in range(len(plain) - 2))
+    rows = trigrams.trigram_counts(spark.createDataFrame([*enumerate(texts)], "doc_id long, text string").coalesce(1), "doc_id").collect()
+    assert {(r.doc_id, r.token): r.n for r in rows if r.token} == want and len(rows) == len(want) + len(texts)
+
+
 def test_cosine_top_k_equals_numpy(spark):
     rng = np.random.default_rng(7)
     vecs = rng.normal(size=(60, 8))
