@@ -9,9 +9,9 @@ array, and numpy merges one pair in each of them at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +22,8 @@ from tokenizers import Tokenizer
 
 from forkcast.llm.words import row_pieces
 
-KEPT = 300_000  # distinct strings whose ids a worker remembers before it starts afresh
-SPACE = regex.compile(r"\s+")
-SEPARATORS = "\x1c\x1d\x1e\x1f"  # Python splits at these, the tokenizer does not
+KEPT_BYTES = 48 << 20  # what a worker remembers of strings and their ids before it starts afresh
+WIDE_SPACE = r"[\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"  # white space beyond ASCII
 NONE = np.int64(1) << 62
 
 
@@ -35,40 +34,58 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
-class _Codes(dict):
-    """Numbers its keys in the order in which they are first asked for."""
+def hashed(strings: Iterable[str]) -> np.ndarray:
+    """A 64-bit hash of each string's UTF-8 bytes.  Python's hash of the string itself is the same for "ab" and U+6261."""
+    return np.fromiter(map(hash, map(str.encode, strings)), np.int64)
 
-    def __missing__(self, run: str) -> int:
-        self[run] = code = len(self)
-        return code
+
+def picked(flat: np.ndarray, starts: np.ndarray, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of ``entries`` in their order, and their n + 1 offsets; entry k has those of ``flat`` from starts[k] on."""
+    start = starts[entries]
+    size = starts[entries + 1] - start
+    ends = np.concatenate([[0], np.cumsum(size)])
+    return flat[np.arange(ends[-1]) + np.repeat(start - ends[:-1], size)], ends
 
 
 class Memory:
-    """Remembers the ids of strings; ``learn`` gives those of new ones: all ids in order, and each one's count."""
+    """Remembers the ids of strings; ``learn`` gives those of new ones: all ids in order, and each one's count.
+
+    Strings are known by a 64-bit hash, in sorted arrays, so that one takes about 40 bytes and
+    millions fit.  Two of a million strings share a hash with a chance of about 1 in 37 million.
+    """
 
     def __init__(self, learn: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], first: dict[str, int]):
         self.learn, self.first = learn, first
         self.forget()
 
     def forget(self) -> None:
-        self.codes = _Codes((token, k) for k, token in enumerate(self.first))
+        hashes = hashed(self.first)
+        self.entries = np.argsort(hashes).astype(np.int32)
+        self.hashes = hashes[self.entries]
         self.flat = np.array(list(self.first.values()), np.int32)
         self.starts = np.arange(len(self.first) + 1)
 
-    def ids(self, keys: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all keys in order, and the keys' n + 1 offsets into them."""
-        if len(self.codes) > KEPT:
+    def ids(self, keys: list[str], places: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all keys in order, and the keys' n + 1 offsets into them.
+
+        With ``places``, the ids of keys[places[0]], keys[places[1]] and so on.
+        """
+        if sum(part.nbytes for part in (self.hashes, self.entries, self.flat, self.starts)) > KEPT_BYTES:
             self.forget()
-        known = len(self.codes)
-        codes = np.fromiter(map(self.codes.__getitem__, keys), np.int64, len(keys))
-        if len(self.codes) > known:
-            ids, sizes = self.learn(list(islice(self.codes, known, None)))
+        hashes, first, which = np.unique(hashed(keys), return_index=True, return_inverse=True)
+        at = np.searchsorted(self.hashes, hashes)
+        known = (at < len(self.hashes)) & (np.append(self.hashes, 0)[at] == hashes)
+        entries = np.append(self.entries, 0)[at].astype(np.int64)
+        if not known.all():
+            new = ~known
+            ids, sizes = self.learn([keys[k] for k in first[new].tolist()])
+            entries[new] = len(self.starts) - 1 + np.arange(len(sizes))
+            self.hashes = np.insert(self.hashes, at[new], hashes[new])
+            self.entries = np.insert(self.entries, at[new], entries[new].astype(np.int32))
             self.flat = np.concatenate([self.flat, ids.astype(np.int32)])
             self.starts = np.concatenate([self.starts, self.starts[-1] + np.cumsum(sizes)])
-        start = self.starts[codes]
-        size = self.starts[codes + 1] - start
-        ends = np.concatenate([[0], np.cumsum(size)])
-        return self.flat[np.arange(ends[-1]) + np.repeat(start - ends[:-1], size)], ends
+        entries = entries[which]
+        return picked(self.flat, self.starts, entries if places is None else entries[places])
 
 
 class WordEncoder:
@@ -87,7 +104,7 @@ class WordEncoder:
                 spec["decoder"] or model["type"] != "BPE" or not model["end_of_word_suffix"] or not spec["added_tokens"]:
             raise ValueError(f"{path}: only lower-casing byte-level BPE with word ends and no decoder is supported")
         vocab, end = model["vocab"], model["end_of_word_suffix"]
-        self.split = regex.compile(steps[0]["pattern"]["Regex"])
+        self.split = regex.compile(steps[0]["pattern"]["Regex"] + "| ")
         library = Tokenizer.from_file(path)
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer[0]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
@@ -163,44 +180,45 @@ class WordEncoder:
         kept = np.concatenate([[0], np.cumsum(symbols >= 0)])
         return symbols[symbols >= 0], kept[ends] - kept[ends - size]
 
-    def _split(self, runs: list[str]) -> list[list[str]]:
-        """The words, digits and signs of each run, by the normalizer and the Unicode version of the library."""
-        found: list[list[str]] = [[]]
-        done = 0
-        for piece, (start, end) in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(" ".join(runs))):
-            if start > done:  # only the space between two runs belongs to no piece
-                found.append([])
-            found[-1].append(piece)
-            done = end
-        return found
+    def _split_ascii(self, runs: list[str]) -> tuple[list[str], np.ndarray]:
+        """The words, digits and signs of all runs in order, and how many each run has."""
+        found = self.split.findall(" ".join([*runs, ""]).lower())  # a space ends each run
+        ends = np.flatnonzero(np.fromiter(map(" ".__eq__, found), bool, len(found)))
+        return [word for word in found if word != " "], np.diff(ends, prepend=-1) - 1
+
+    def _split_others(self, runs: list[str]) -> tuple[list[str], np.ndarray]:
+        """The same by the normalizer and the Unicode version of the library."""
+        found = self.splitter.pre_tokenize_str(self.normalizer.normalize_str(" ".join(runs)))
+        spans = np.fromiter(chain.from_iterable(span for _, span in found), np.int64, 2 * len(found)).reshape(-1, 2)
+        first = np.ones(len(found), bool)
+        first[1:] = spans[1:, 0] > spans[:-1, 1]  # only the space between two runs belongs to no word
+        return [word for word, _ in found], np.diff(np.flatnonzero(first), append=len(found))
 
     def _encode_runs(self, runs: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """The same for runs of text without white space, which hold words, digits and signs."""
-        words, counts = [], []
-        beyond_ascii = iter(self._split([run for run in runs if not run.isascii()]))
-        for run in runs:
-            found = self.split.findall(run.lower()) if run.isascii() else next(beyond_ascii)
-            words += found
-            counts.append(len(found))
-        ids, ends = self.words.ids(words)
-        return ids, np.diff(ends[np.concatenate([[0], np.cumsum(counts)])])
-
-    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Token ids of all texts in order, and the texts' offsets into them.
-
-        No word reaches across white space, so the ids of each run between
-        white space are looked up, and only new runs are encoded.
+        """Ids of all runs of text without white space in order, and how many each has.  Runs hold words, digits and signs."""
+        ascii_only = np.fromiter(map(str.isascii, runs), bool, len(runs))
+        words, counts = self._split_ascii([run for run in runs if run.isascii()])
+        more, others = self._split_others([run for run in runs if not run.isascii()])
+        ids, ends = self.words.ids(words + more)
+        starts = ends[np.concatenate([[0], np.cumsum(counts), len(words) + np.cumsum(others)])]
+        place = np.empty(len(runs), np.int64)
+        place[np.argsort(~ascii_only, kind="stable")] = np.arange(len(runs))
+        ids, ends = picked(ids, starts, place)
+        return ids, np.diff(ends)
+
+    def encode(self, texts: pa.Array | list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of all texts in order, and the texts' offsets into them.  NULL is empty.
+
+        No word reaches across white space, so each distinct run between white
+        space is looked up once, and only new runs are encoded.
         """
-        runs: list[str] = []
-        counts = [0]
-        for text in texts:
-            if "<|" in text or any(c in text for c in SEPARATORS):
-                for k, piece in enumerate(self.marks.split(text)):
-                    runs += [piece] if k % 2 else SPACE.split(piece)
-            else:
-                runs += text.split()
-            counts.append(len(runs))
-        ids, ends = self.runs.ids(runs)
+        texts = (texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())).fill_null("")
+        if pc.any(pc.match_substring(texts, "<|")).as_py():
+            texts = pa.array([self.marks.sub(r" \1 ", text) for text in texts.to_pylist()], texts.type)
+        runs = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, WIDE_SPACE, " "))
+        counts = np.asarray(runs.offsets) - runs.offsets[0].as_py()
+        distinct = runs.flatten().dictionary_encode()
+        ids, ends = self.runs.ids(distinct.dictionary.to_numpy(zero_copy_only=False).tolist(), np.asarray(distinct.indices))
         return ids, ends[counts]
 
     def decode(self, ids: np.ndarray, rows: np.ndarray) -> pa.Array:
@@ -226,7 +244,7 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
         encoder = word_encoder(tokenizer)
         for batch in batches:
             for piece in row_pieces(batch, "text"):
-                ids, rows = encoder.encode(piece["text"].fill_null("").to_pylist())
+                ids, rows = encoder.encode(piece["text"])
                 yield pa.RecordBatch.from_arrays(
                     [piece["doc_id"], pa.ListArray.from_arrays(pa.array(rows.astype(np.int32)), pa.array(ids)),
                      encoder.decode(ids, rows)], ["doc_id", "ids", "decoded"])

@@ -156,7 +156,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
         encoder = word_encoder(tokenizer)
         for batch in batches:
             for texts in row_pieces(batch, "text"):
-                ids, rows = encoder.encode(texts["text"].fill_null("").to_pylist())
+                ids, rows = encoder.encode(texts["text"])
                 ids = np.insert(ids, rows[1:], END_ID).astype("<u4")
                 sizes = np.diff(rows) + 1
                 cuts = -(-sizes // capacity)

@@ -235,6 +235,22 @@ def test_bpe_splits_every_code_point_like_the_library():
             assert found.ids == ids[rows[k]:rows[k + 1]].tolist(), hex(ord(few[k]))
 
 
+def test_encoder_learns_each_word_once():
+    learned = []
+
+    def learn(words):
+        learned.extend(words)
+        return np.array([ord(c) for word in words for c in word]), np.array([len(word) for word in words])
+    memory = bpe.Memory(learn, {"<end>": 7})
+    words = [*map(str, range(400_000)), "ññ", "\uf1f1", "ab", "\u6261", "<end>"]
+    for _ in range(2):
+        ids, ends = memory.ids(words)
+        assert "".join(map(chr, ids[:-1])) == "".join(words[:-1]) and ids[-1] == 7 and ends[-1] == len(ids)
+    assert sorted(learned) == sorted(words[:-1])
+    ids, ends = memory.ids(["ab", "c"], np.array([1, 0, 1]))
+    assert "".join(map(chr, ids)) == "cabc" and ends.tolist() == [0, 1, 3, 4]
+
+
 def test_token_counts(spark, tmp_path):
     files = {"a": [5, 6, 0, 0, 7, 0], "b": [1, 2, 3, 4, 5, 6, 7, 8, 9], "c": [], "d": [0], "e": [1, 0, 2]}
     for name, ids in files.items():
