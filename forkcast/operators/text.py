@@ -4,6 +4,9 @@ All of them start from one token layout: a text's sentences, and per sentence
 its letter tokens.  Token rows are produced by ``explode`` next to their text,
 joined to broadcast word lists, and aggregated back by the text key, so the
 aggregation reuses the text's partitioning and rows never gather elsewhere.
+
+Operators that need scored sentences, token weights or sentiments towards
+phrases take them as an argument, so several of them can share one table.
 """
 
 from __future__ import annotations
@@ -11,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forkcast.functions.text import bind, letter_tokens, ngrams, sentences
+from forkcast.functions.text import bind, letter_tokens, sentences
 from forkcast.operators import lexicon as lx
 
 
@@ -19,8 +22,22 @@ def label_of(score: Column) -> Column:
     return F.when(score > 0, "positive").when(score < 0, "negative").otherwise("neutral")
 
 
+def tokenized(texts: DataFrame) -> DataFrame:
+    """The texts with ``parts``, their non-empty sentences and each one's tokens, which the operators below then reuse."""
+    return texts.withColumn("parts", F.transform(sentences(F.col("text")), lambda s: F.struct(
+        s.alias("sentence"), letter_tokens(s).alias("tokens"))))
+
+
+def text_tokens(texts: DataFrame) -> Column:
+    """The letter tokens of a whole text; no token spans two sentences."""
+    return F.flatten(F.col("parts.tokens")) if "parts" in texts.columns else letter_tokens(F.col("text"))
+
+
 def sentence_table(texts: DataFrame) -> DataFrame:
     """(text_id, sentence_pos, sentence, tokens): one row per non-empty sentence."""
+    if "parts" in texts.columns:
+        df = texts.select("text_id", F.posexplode("parts").alias("sentence_pos", "s"))
+        return df.select("text_id", F.col("sentence_pos").cast("int"), "s.sentence", "s.tokens")
     df = texts.select("text_id", F.posexplode(sentences(F.col("text"))).alias("sentence_pos", "sentence"))
     return df.select("text_id", F.col("sentence_pos").cast("int"), "sentence",
                      letter_tokens(F.col("sentence")).alias("tokens"))
@@ -46,8 +63,15 @@ def lexicon_scores(df: DataFrame, key: list[str], lexicon: DataFrame, tokens: st
                                   F.coalesce(F.avg(signed), F.lit(0.0)).alias("score"))
 
 
+def scored_sentences(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The sentence table with each sentence's ``score``, its mean lexicon sentiment."""
+    sents = sentence_table(texts)
+    key = ["text_id", "sentence_pos"]
+    return sents.join(lexicon_scores(sents, key, lexicon).select(*key, "score"), key)
+
+
 def document_sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    df = texts.select("text_id", letter_tokens(F.col("text")).alias("tokens"))
+    df = texts.select("text_id", text_tokens(texts).alias("tokens"))
     out = lexicon_scores(df, ["text_id"], lexicon)
     return out.select("text_id", F.col("matches").cast("bigint"), "score", label_of(F.col("score")).alias("sentiment"))
 
@@ -71,7 +95,7 @@ def tone_hits(df: DataFrame, key: list[str], lexicon: DataFrame, tokens: str = "
 
 
 def tone_scores(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    df = texts.select("text_id", letter_tokens(F.col("text")).alias("tokens"))
+    df = texts.select("text_id", text_tokens(texts).alias("tokens"))
     return tone_hits(df, ["text_id"], lexicon).select("text_id", "tone_category", "tone_id",
                                                       F.col("hits").cast("bigint"), "score")
 
@@ -87,30 +111,44 @@ def sentence_tone_scores(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def phrase_candidates(df: DataFrame, key: list[str], phr: DataFrame, lengths: list[int],
                       tokens: str = "tokens") -> DataFrame:
-    """Every occurrence (start, n, phrase, type) of a dictionary phrase in each token sequence."""
-    def sized(n: int):
-        return lambda g: F.struct(g["start"].alias("start"), F.lit(n).alias("n"), g["gram"].alias("gram"))
+    """Every occurrence (start, n, phrase, type) of a dictionary phrase in each token sequence.
 
-    grams = F.flatten(F.array(*[F.transform(ngrams(F.col(tokens), n), sized(n)) for n in lengths]))
-    exploded = df.select(*key, F.explode(grams).alias("g")).select(*key, "g.start", "g.n", "g.gram")
+    Only tokens that begin some phrase are joined with those that follow and looked up.
+    """
+    longest = max(lengths, default=1)
+
+    def starts(toks: Column) -> Column:
+        return F.transform(toks, lambda t, i: F.struct(i.alias("start"), t.alias("first"),
+                                                       F.slice(toks, i + 1, longest).alias("ahead")))
+
+    rows = df.select(*key, F.explode(bind(F.col(tokens), starts)).alias("s")).select(*key, "s.start", "s.first", "s.ahead")
+    rows = rows.join(F.broadcast(phr.select(F.col("words")[0].alias("first")).distinct()), "first", "left_semi")
+    grams = F.array(*[F.struct(F.lit(n).alias("n"), F.array_join(F.slice("ahead", 1, n), " ").alias("gram"))
+                      for n in lengths or [longest]])
+    exploded = rows.select(*key, "start", F.size("ahead").alias("left"), F.explode(grams).alias("g")).where(
+        F.col("g.n") <= F.col("left")).select(*key, "start", "g.n", "g.gram")
     return exploded.join(F.broadcast(phr.select("gram", "n", "phrase", "type")), ["gram", "n"])
 
 
 def resolve_overlaps(cands: DataFrame, key: list[str]) -> DataFrame:
     """Overlapping mentions keep the longest, then the earliest, greedily; one row per kept mention.
 
-    Candidates are grouped per text (or sentence), a set bounded by its token count.
+    Mentions are compared within runs of overlapping ones only, so the work follows a text's length.
     """
-    grouped = cands.groupBy(*key).agg(F.collect_list(F.struct("n", "start", "phrase", "type")).alias("c"))
-    ordered = F.array_sort(F.col("c"), lambda a, b: F.when(a["n"] > b["n"], -1).when(a["n"] < b["n"], 1)
-                           .when(a["start"] < b["start"], -1).when(a["start"] > b["start"], 1).otherwise(0))
+    in_order = Window.partitionBy(*key).orderBy("start")
+    reach = F.max(F.col("start") + F.col("n")).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    runs = cands.withColumn("_reach", reach).withColumn("_run", F.max(
+        F.when(F.col("_reach").isNull() | (F.col("start") >= F.col("_reach")), F.col("start"))).over(
+        in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    grouped = runs.groupBy(*key, "_run").agg(F.sort_array(F.collect_list(F.struct(
+        (-F.col("n")).alias("order"), "start", "n", "phrase", "type"))).alias("c"))
 
     def step(acc: Column, m: Column) -> Column:
         clash = F.exists(acc, lambda a: (a["start"] < m["start"] + m["n"]) & (m["start"] < a["start"] + a["n"]))
         return F.when(clash, acc).otherwise(F.concat(acc, F.array(m)))
 
-    empty = F.array().cast("array<struct<n:int,start:int,phrase:string,type:string>>")
-    kept = F.aggregate(ordered, empty, step)
+    empty = F.array().cast("array<struct<order:int,start:int,n:int,phrase:string,type:string>>")
+    kept = F.aggregate("c", empty, step)
     return grouped.select(*key, F.explode(kept).alias("m")).select(*key, "m.start", "m.n", "m.phrase", "m.type")
 
 
@@ -120,11 +158,15 @@ def mentioning_sentences(sents: DataFrame, phr: DataFrame) -> DataFrame:
     return cands.select("text_id", "sentence_pos", F.col("phrase").alias("target")).distinct()
 
 
-def targeted_sentiment(texts: DataFrame, lexicon: DataFrame, targets: DataFrame | None = None) -> DataFrame:
-    """Per text and target phrase: sentences mentioning it and their mean sentiment."""
-    sents = sentence_table(texts)
-    scores = lexicon_scores(sents, ["text_id", "sentence_pos"], lexicon)
-    mentioned = mentioning_sentences(sents, targets if targets is not None else lx.phrases(lexicon))
+def targeted_sentiment(texts: DataFrame, lexicon: DataFrame, targets: DataFrame | None = None,
+                       scored: DataFrame | None = None) -> DataFrame:
+    """Per text and target phrase: sentences mentioning it and their mean sentiment.
+
+    ``scored`` has the texts' scored sentences if they are at hand.
+    """
+    scored = scored_sentences(texts, lexicon) if scored is None else scored
+    mentioned = mentioning_sentences(scored, targets if targets is not None else lx.phrases(lexicon))
+    scores = scored.select("text_id", "sentence_pos", "score")
     out = mentioned.join(scores, ["text_id", "sentence_pos"]).groupBy("text_id", "target").agg(
         F.count(F.lit(1)).alias("mentions"), F.avg("score").alias("score"))
     return out.select("text_id", "target", "mentions", "score", label_of(F.col("score")).alias("sentiment"))
@@ -146,7 +188,7 @@ def tfidf(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """(text_id, token, tf, idf, tfidf) over kept tokens: stop words and tokens under 3 letters dropped."""
     n_texts = texts.count()
     stop = F.broadcast(lx.word_set(lexicon, "stopword").withColumnRenamed("term", "token"))
-    toks = texts.select("text_id", F.explode(letter_tokens(F.col("text"))).alias("token")).filter(
+    toks = texts.select("text_id", F.explode(text_tokens(texts)).alias("token")).filter(
         F.length("token") >= 3).join(stop, "token", "left_anti")
     tf = toks.groupBy("text_id", "token").agg(F.count(F.lit(1)).alias("count"))
     tf = tf.withColumn("tf", F.col("count") / F.sum("count").over(Window.partitionBy("text_id")))
@@ -155,29 +197,29 @@ def tfidf(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     return out.withColumn("tfidf", F.col("tf") * F.col("idf"))
 
 
-def token_sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
+def token_sentiment(scored: DataFrame) -> DataFrame:
     """(text_id, token, score): mean score of the sentences whose tokens include the token."""
-    sents = sentence_table(texts)
-    scores = lexicon_scores(sents, ["text_id", "sentence_pos"], lexicon)
-    toks = sents.select("text_id", "sentence_pos", F.explode(F.array_distinct("tokens")).alias("token"))
-    return toks.join(scores, ["text_id", "sentence_pos"]).groupBy("text_id", "token").agg(
-        F.avg("score").alias("score"))
+    toks = scored.select("text_id", "score", F.explode(F.array_distinct("tokens")).alias("token"))
+    return toks.groupBy("text_id", "token").agg(F.avg("score").alias("score"))
 
 
-def keywords(texts: DataFrame, lexicon: DataFrame, k: int = 50) -> DataFrame:
-    weights = tfidf(texts, lexicon)
+def keywords(texts: DataFrame, lexicon: DataFrame, k: int = 50, weights: DataFrame | None = None,
+             scored: DataFrame | None = None) -> DataFrame:
+    """The k tokens of each text with the highest TF-IDF; ``weights`` and ``scored`` as for the operators around."""
+    weights = tfidf(texts, lexicon) if weights is None else weights
     top = weights.withColumn("_max", F.max("tfidf").over(Window.partitionBy("text_id"))).filter(F.col("_max") > 0)
     top = top.withColumn("relevance", F.col("tfidf") / F.col("_max"))
     w = Window.partitionBy("text_id").orderBy(F.col("relevance").desc(), F.col("token"))
     top = top.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-    sent = token_sentiment(texts, lexicon)
+    sent = token_sentiment(scored_sentences(texts, lexicon) if scored is None else scored)
     out = top.join(sent, ["text_id", "token"], "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
     return out.select("text_id", F.col("token").alias("keyword"), F.col("rank").cast("int"), "relevance", "score",
                       label_of(F.col("score")).alias("sentiment"))
 
 
-def concepts(texts: DataFrame, lexicon: DataFrame, k: int = 8) -> DataFrame:
-    weights = tfidf(texts, lexicon).select("text_id", "token", "tfidf")
+def concepts(texts: DataFrame, lexicon: DataFrame, k: int = 8, weights: DataFrame | None = None) -> DataFrame:
+    """The k concepts nearest to each text; ``weights`` has the texts' ``tfidf`` if it is at hand."""
+    weights = (tfidf(texts, lexicon) if weights is None else weights).select("text_id", "token", "tfidf")
     cw = lx.concept_weights(lexicon)
     cnorm = cw.groupBy("concept").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("cnorm"))
     tnorm = weights.groupBy("text_id").agg(F.sqrt(F.sum(F.col("tfidf") * F.col("tfidf"))).alias("tnorm"))
@@ -190,25 +232,30 @@ def concepts(texts: DataFrame, lexicon: DataFrame, k: int = 8) -> DataFrame:
     return rel.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
 
 
-def entities(texts: DataFrame, lexicon: DataFrame, k: int = 50) -> DataFrame:
+def entities(texts: DataFrame, lexicon: DataFrame, k: int = 50, towards: DataFrame | None = None) -> DataFrame:
+    """The k phrases each text mentions most; ``towards`` has the ``targeted_sentiment`` of all phrases if it is at hand."""
     phr = lx.phrases(lexicon)
     lengths = lx.phrase_lengths(phr)
-    toks = texts.select("text_id", letter_tokens(F.col("text")).alias("tokens"))
+    toks = texts.select("text_id", text_tokens(texts).alias("tokens"))
     mentions = resolve_overlaps(phrase_candidates(toks, ["text_id"], phr, lengths), ["text_id"])
     counts = mentions.groupBy("text_id", F.col("phrase").alias("entity"), "type").agg(
         F.count(F.lit(1)).alias("count"))
     counts = counts.withColumn("relevance", F.col("count") / F.max("count").over(Window.partitionBy("text_id")))
     w = Window.partitionBy("text_id").orderBy(F.col("relevance").desc(), F.col("entity"))
     counts = counts.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
-    target = targeted_sentiment(texts, lexicon, phr).select("text_id", F.col("target").alias("entity"), "score")
+    towards = targeted_sentiment(texts, lexicon, phr) if towards is None else towards
+    target = towards.select("text_id", F.col("target").alias("entity"), "score")
     out = counts.join(target, ["text_id", "entity"], "left").withColumn("score", F.coalesce("score", F.lit(0.0)))
     return out.select("text_id", "entity", "type", F.col("count").cast("bigint"), "relevance", "score",
                       label_of(F.col("score")).alias("sentiment"))
 
 
-def relations(texts: DataFrame, lexicon: DataFrame, k: int = 50) -> DataFrame:
-    """Subject-verb-object triples: for each verb token, the nearest mention ending before and starting after it."""
-    sents = sentence_table(texts)
+def relations(texts: DataFrame, lexicon: DataFrame, k: int = 50, scored: DataFrame | None = None) -> DataFrame:
+    """Subject-verb-object triples: for each verb token, the nearest mention ending before and starting after it.
+
+    ``scored`` has the texts' scored sentences if they are at hand.
+    """
+    sents = scored_sentences(texts, lexicon) if scored is None else scored
     key = ["text_id", "sentence_pos"]
     phr = lx.phrases(lexicon)
     mentions = resolve_overlaps(phrase_candidates(sents, key, phr, lx.phrase_lengths(phr)), key)
@@ -217,7 +264,6 @@ def relations(texts: DataFrame, lexicon: DataFrame, k: int = 50) -> DataFrame:
     verbs = F.broadcast(lx.word_set(lexicon, "verb").withColumnRenamed("term", "token"))
     verb_rows = token_rows(sents, key).join(verbs, "token").select(*key, F.col("pos").alias("verb_pos"),
                                                                    F.col("token").alias("action"))
-    scores = lexicon_scores(sents, key, lexicon)
     df = verb_rows.join(per_sentence, key)
     before = F.filter("ms", lambda m: m["end"] < F.col("verb_pos"))
     after = F.filter("ms", lambda m: m["start"] > F.col("verb_pos"))
@@ -234,6 +280,6 @@ def relations(texts: DataFrame, lexicon: DataFrame, k: int = 50) -> DataFrame:
         F.col("subject").isNotNull() & F.col("object").isNotNull())
     w = Window.partitionBy("text_id").orderBy("sentence_pos", "verb_pos")
     df = df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k).drop("_r")
-    df = df.join(scores, key).join(sents.select(*key, "sentence"), key)
+    df = df.join(sents.select(*key, "sentence", "score"), key)
     return df.select("text_id", "sentence_pos", "verb_pos", "sentence", "subject", "action", "object", "score",
                      label_of(F.col("score")).alias("sentiment"), "city", "state")

@@ -86,26 +86,36 @@ def relation_extraction(spark: SparkSession, root: str, k: int = 50) -> DataFram
     return tx.relations(corpus_texts(spark, root), _lexicon(spark, root), k)
 
 
-def _category_scores(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
-    """(text_id, ranked) for every corpus text, by a model of the labels of landed taxonomy replies, and those labels."""
-    texts = corpus_texts(spark, root)
-    pairs = ann.flatten_taxonomy(read_table(spark, root, "nlu_replies")).select("text_id", "label").join(
-        texts, "text_id").filter(F.col("label").isNotNull())
-    model = nb.Model(nb.train(pairs, "label"))
-    return nb.classify(texts, ["text_id"], model), model.classes
+def _labelled_tokens(spark: SparkSession, root: str, texts: DataFrame) -> DataFrame:
+    """(label, tokens) for every label that a landed taxonomy reply gives a corpus text."""
+    labels = ann.flatten_taxonomy(read_table(spark, root, "nlu_replies")).select("text_id", "label")
+    return labels.filter(F.col("label").isNotNull()).join(
+        texts.select("text_id", tx.text_tokens(texts).alias("tokens")), "text_id").select("label", "tokens")
 
 
-def taxonomy_classification(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    """The k best category labels per corpus text."""
-    ranked, _ = _category_scores(spark, root)
+def _ranked_categories(texts: DataFrame, labelled: DataFrame) -> tuple[DataFrame, list[str]]:
+    """(text_id, ranked) for every text, by a model of the labelled ones, and its labels."""
+    model = nb.Model(nb.train(labelled, "label", features=lambda tokens: tokens, text="tokens"))
+    tokens = texts.select("text_id", tx.text_tokens(texts).alias("tokens"))
+    return nb.classify(tokens, ["text_id"], model, features=lambda tokens: tokens, text="tokens"), model.classes
+
+
+def _best_categories(ranked: DataFrame, k: int = 3) -> DataFrame:
     out = ranked.select("text_id", F.posexplode(F.slice("ranked", 1, k)).alias("p", "r"))
     return out.select("text_id", F.col("r.class").alias("label"), (F.col("p") + 1).cast("int").alias("rank"),
                       F.col("r.prob").alias("score"))
 
 
+def taxonomy_classification(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The k best category labels per corpus text."""
+    texts = corpus_texts(spark, root)
+    return _best_categories(_ranked_categories(texts, _labelled_tokens(spark, root, texts))[0], k)
+
+
 def category_tree_scores(spark: SparkSession, root: str) -> DataFrame:
     """Scores of every corpus text at all levels of the category tree, and the best category of each level."""
-    return tree_scores(*_category_scores(spark, root))
+    texts = corpus_texts(spark, root)
+    return tree_scores(*_ranked_categories(texts, _labelled_tokens(spark, root, texts)))
 
 
 def language_detection(spark: SparkSession, root: str, holdout_mod: int = 5) -> DataFrame:
@@ -151,24 +161,35 @@ def reply_annotation_tables(spark: SparkSession, root: str) -> DataFrame:
 def annotate_corpus(spark: SparkSession, root: str) -> DataFrame:
     """All annotation tables of the corpus from one persisted tokenization, published by name.
 
-    Returns one row per table with its row count.
+    Scored sentences, token weights and the sentiments towards phrases are also computed once for all
+    tables that need them.  Returns one row per table with its row count.
     """
     lex = _lexicon(spark, root)
-    texts = corpus_texts(spark, root).persist()
-    tables = {
-        "annotated_sentiments": tx.document_sentiment(texts, lex),
-        "annotated_keywords": tx.keywords(texts, lex),
-        "annotated_entities": tx.entities(texts, lex),
-        "annotated_concepts": tx.concepts(texts, lex),
-        "annotated_relations": tx.relations(texts, lex),
-        "annotated_document_tone": tx.tone_scores(texts, lex),
-        "annotated_sentence_tone": tx.sentence_tone_scores(texts, lex),
-        "annotated_targets": tx.targeted_sentiment(texts, lex),
-        "annotated_taxonomies": taxonomy_classification(spark, root),
-    }
     counts = []
-    for name, df in tables.items():
-        counts.append((name, publish(spark, df, name).count()))
+
+    def add(name: str, df: DataFrame) -> DataFrame:
+        table = publish(spark, df, name)
+        counts.append((name, table.count()))
+        return table
+
+    texts = tx.tokenized(corpus_texts(spark, root)).persist()
+    add("annotated_sentiments", tx.document_sentiment(texts, lex))
+    add("annotated_document_tone", tx.tone_scores(texts, lex))
+    add("annotated_sentence_tone", tx.sentence_tone_scores(texts, lex))
+
+    weights = tx.tfidf(texts, lex).persist()
+    add("annotated_concepts", tx.concepts(texts, lex, weights=weights))
+    scored = tx.scored_sentences(texts, lex).persist()
+    add("annotated_keywords", tx.keywords(texts, lex, weights=weights, scored=scored))
+    weights.unpersist()
+    towards = add("annotated_targets", tx.targeted_sentiment(texts, lex, scored=scored))
+    add("annotated_entities", tx.entities(texts, lex, towards=towards))
+    add("annotated_relations", tx.relations(texts, lex, scored=scored))
+    scored.unpersist()
+
+    labelled = _labelled_tokens(spark, root, texts).persist()
+    add("annotated_taxonomies", _best_categories(_ranked_categories(texts, labelled)[0]))
+    labelled.unpersist()
     texts.unpersist()
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 

@@ -61,6 +61,61 @@ def test_overlapping_mentions_keep_longest(spark):
     assert got == {("3", "cedar hollow"): 1, ("3", "cedar"): 1}
 
 
+def test_chains_of_overlapping_mentions_equal_brute_force(spark):
+    # Made-up mentions: (start, length) in texts of 60 tokens, many of which overlap.
+    rng = np.random.default_rng(3)
+    spans = {t: sorted({(int(s), int(n)) for s, n in zip(rng.integers(0, 60, 25), rng.integers(1, 5, 25))}) for t in range(20)}
+    cands = spark.createDataFrame([(t, s, n, f"p{s}-{n}", "Thing") for t, own in spans.items() for s, n in own],
+                                  "text_id int, start int, n int, phrase string, type string")
+    got = {(r.text_id, r.start, r.n) for r in tx.resolve_overlaps(cands, ["text_id"]).collect()}
+    want = set()
+    for t, own in spans.items():
+        taken = set()
+        for s, n in sorted(own, key=lambda x: (-x[1], x[0])):
+            if not taken & set(range(s, s + n)):
+                taken |= set(range(s, s + n))
+                want.add((t, s, n))
+    assert got == want
+
+
+def test_only_tokens_that_begin_a_phrase_are_looked_up(spark, monkeypatch):
+    # A made-up text in which two of 2,000 tokens begin a phrase.
+    _, lex = _frames(spark)
+    words = ["mill"] * 1000 + ["cedar", "hollow"] + ["mill"] * 998
+    texts = spark.createDataFrame([("1", words)], "text_id string, tokens array<string>")
+    looked_up, join = [], type(texts).join
+
+    def counting(self, other, on=None, how=None):
+        if on == ["gram", "n"]:
+            looked_up.append(self.count())
+        return join(self, other, on, how)
+
+    monkeypatch.setattr(type(texts), "join", counting)
+    phr = tx.lx.phrases(lex)
+    rows = tx.phrase_candidates(texts, ["text_id"], phr, tx.lx.phrase_lengths(phr)).collect()
+    assert {(r.start, r.phrase) for r in rows} == {(1000, "cedar hollow"), (1000, "cedar"), (1001, "hollow")}
+    assert looked_up == [4]
+
+
+def test_annotation_tables_share_their_steps(spark, sf0001, monkeypatch):
+    calls = Counter()
+    for name in ("tfidf", "lexicon_scores", "targeted_sentiment", "tokenized"):
+        def counted(*args, _name=name, _step=getattr(tx, name), **named):
+            calls[_name] += 1
+            return _step(*args, **named)
+        monkeypatch.setattr(tx, name, counted)
+    rows = {r.table_name: r.rows for r in plans.annotate_corpus(spark, sf0001).collect()}
+    # Sentiment is looked up for whole texts and for sentences; all else once.
+    assert calls == {"tfidf": 1, "lexicon_scores": 2, "targeted_sentiment": 1, "tokenized": 1}
+    assert len(rows) == 9
+    for name, job in (("keywords", plans.keyword_extraction), ("entities", plans.entity_extraction),
+                      ("relations", plans.relation_extraction), ("document_tone", plans.tone_scoring)):
+        want = job(spark, sf0001)
+        keys = [c for c, kind in want.dtypes if kind != "double"]
+        got = spark.table(f"annotated_{name}").select(*keys)
+        assert got.count() == rows[f"annotated_{name}"] and got.exceptAll(want.select(*keys)).count() == 0
+
+
 def test_relations(spark):
     texts, lex = _frames(spark)
     rows = tx.relations(texts, lex).collect()
